@@ -1,0 +1,44 @@
+"""Copy-on-write upserts into Parquet tables partitioned by a hash bucket of the key.
+
+Without a transactional table format, an upsert rewrites only the buckets that
+hold a changed key: the new rows of those buckets are materialized first (a
+reliable checkpoint), then written with dynamic partition overwrite, so other
+buckets are untouched.  Rewriting a bucket from the same inputs gives the same
+files' content, so a replayed batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def read_buckets(spark: SparkSession, path: str, schema, buckets_df: DataFrame) -> DataFrame:
+    """Rows of the stored buckets listed in ``buckets_df`` (empty if the table does not exist yet)."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.parquet(path)
+    return stored.join(F.broadcast(buckets_df), BUCKET, "left_semi").select(*schema.fieldNames())
+
+
+def overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replace exactly the bucket partitions present in ``df``."""
+    materialized = df.checkpoint(eager=True)
+    (materialized.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
