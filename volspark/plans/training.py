@@ -206,3 +206,58 @@ def random_search_classifier(spark: SparkSession, folder: str, space: dict | Non
     final.write().overwrite().save(f"{out_dir}/model")
     return spark.createDataFrame([(tuning.params_text(best["params"]), best["score"], len(records))],
                                  "best_params map<string,string>, cv_balanced_accuracy double, draws bigint")
+
+
+def train_volatility_regressor(spark: SparkSession, folder: str, families: dict | None = None,
+                               out_dir: str | None = None) -> DataFrame:
+    """Split by time, tune both families, refit the winner, evaluate on hold-out; save model, metrics, importances."""
+    out_dir = out_dir or run_folder(spark, "regressor-training")
+    board = random_search_regressor(spark, folder, families, out_dir).collect()
+    model = PipelineModel.load(f"{out_dir}/model")
+    split = split_store(spark, folder)
+    test = split.filter(F.col("split") == "test")
+    scores = evaluation.regression_scores(estimators.predict(model, test, [estimators.TARGET]), "prediction",
+                                          estimators.TARGET).first()
+    best = next(r for r in board if r["is_best"])
+    leaderboard = [(r["model"], r["cv_neg_rmse"], r["cv_rmse"], dict(r["best_params"])) for r in board]
+    result = spark.createDataFrame(
+        [(scores["rmse"], scores["mae"], scores["r2"], best["cv_rmse"], best["cv_neg_rmse"], best["model"],
+          dict(best["best_params"]), leaderboard)],
+        "rmse double, mae double, r2 double, cv_rmse double, cv_neg_rmse double, best_model string, "
+        "best_params map<string,string>, leaderboard array<struct<model:string,cv_neg_rmse:double,"
+        "cv_rmse:double,best_params:map<string,string>>>")
+    result.coalesce(1).write.mode("overwrite").json(f"{out_dir}/metrics")
+    write_importances(explain.permutation_importance(model, test, input_names(split)), f"{out_dir}/importances")
+    return result
+
+
+def train_high_vol_classifier(spark: SparkSession, folder: str, q: float = splits.DEFAULT_QUANTILE,
+                              test_size: float = splits.DEFAULT_TEST_SIZE, space: dict | None = None,
+                              out_dir: str | None = None) -> DataFrame:
+    """Label by global quantile, split by time, tune, refit, evaluate against the majority baseline."""
+    splits.validate_quantile(q)
+    splits.validate_test_size(test_size)
+    out_dir = out_dir or run_folder(spark, "classifier-training")
+    labeled = labeled_split(spark, folder, q, test_size).checkpoint(eager=True)
+    threshold = labeled.select("label_threshold").first()[0]
+    train = labeled.filter(F.col("split") == "train").checkpoint(eager=True)
+    test = labeled.filter(F.col("split") == "test")
+    numeric = numeric_inputs(labeled)
+    records = tuning.random_search(train, numeric, train.count(), {estimators.CLASSIFIER: space or tuning.CLASSIFIER_SPACE},
+                                   tuning.score_classifier_draw)
+    best = max(records, key=lambda r: (r["score"], -r["draw"]))
+    model = estimators.fit_classifier(train, numeric, best["params"])
+    model.write().overwrite().save(f"{out_dir}/model")
+    pred = estimators.predict(model, test, [estimators.CLASS_LABEL])
+    s = evaluation.classification_scores(
+        evaluation.confusion_counts(pred, F.col(estimators.CLASS_LABEL), F.col("prediction").cast("int"))).first()
+    base = evaluation.majority_baseline(test, estimators.CLASS_LABEL).first()
+    result = spark.createDataFrame(
+        [(float(threshold), best["score"], tuning.params_text(best["params"]), s["accuracy"], s["balanced_accuracy"],
+          s["precision"], s["recall"], s["f1"], [[s["tn"], s["fp"]], [s["fn"], s["tp"]]], base["n"],
+          base["positive_rate"], base["baseline_accuracy"])],
+        "label_threshold double, cv_balanced_accuracy double, best_params map<string,string>, accuracy double, "
+        "balanced_accuracy double, precision double, recall double, f1 double, confusion_matrix array<array<bigint>>, "
+        "support_n bigint, positive_rate double, baseline_accuracy_majority double")
+    result.coalesce(1).write.mode("overwrite").json(f"{out_dir}/metrics")
+    return result
