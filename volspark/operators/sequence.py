@@ -85,7 +85,10 @@ def previous_values(
         F.slice(gathered, F.greatest(F.size(gathered) - F.lit(k - 1), F.lit(1)), k).alias("_halo"),
     )
 
-    joined = rows.join(halo, chunk_key, "left")
+    # Undated rows form chunks whose date is NULL, so the join is null-safe on the date.
+    halo = halo.select(*[F.col(c).alias(f"_h{c}") for c in chunk_key], "_carry", "_halo")
+    cond = [rows[c].eqNullSafe(halo[f"_h{c}"]) for c in chunk_key]
+    joined = rows.join(halo, cond, "left").drop(*[f"_h{c}" for c in chunk_key])
     if forward_fill:
         cur = F.coalesce(F.col("_local"), F.col("_carry"))
     else:
