@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from volspark.functions.formatting import compact_currency, fixed_decimals, risk_icon, risk_label
 from volspark.functions.parsing import finite_or_null
+from volspark.operators.splits import exact_quantile
 
 DEFAULT_THRESHOLD = 0.05
 DEFAULT_HORIZON = 180
@@ -54,13 +55,19 @@ def compact_market_cap(snapshot: DataFrame) -> DataFrame:
 
 
 def market_snapshot(snapshot: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """One-row overview; the share counts NULL predictions as below the threshold."""
+    """One-row overview; the share counts NULL predictions as below the threshold.
+
+    The median is exact (mean of the two middle values for an even count) and is
+    found from global positions of the sorted predictions, not by buffering every
+    value in one aggregate.
+    """
     pv = F.col("predicted_volatility")
+    median = exact_quantile(snapshot, "predicted_volatility", 0.5)
     agg = snapshot.agg(
         F.count_distinct("crypto_name").alias("assets"),
         F.avg(pv).alias("mean_prediction"),
         F.max(pv).alias("max_prediction"),
-        F.median(pv).alias("median_prediction"),
+        F.lit(median).cast("double").alias("median_prediction"),
         F.try_divide(F.count_if(pv >= F.lit(threshold)).cast("double"), F.count(F.lit(1))).alias("share_at_or_above"),
     )
     return agg.select("assets", "mean_prediction", "max_prediction", "median_prediction",
@@ -77,7 +84,7 @@ def smaller_caps_focus(snapshot: DataFrame) -> DataFrame:
 
     The median is one scalar, computed first and applied as a literal filter.
     """
-    median = snapshot.agg(F.median("market_cap")).first()[0]
+    median = exact_quantile(snapshot, "market_cap", 0.5)
     cols = snapshot.select("crypto_name", "market_cap", "predicted_volatility")
     if median is None:
         return cols.limit(0)

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from volspark.session import materialize
+
 TARGET = "future_volatility_7d"
 DEFAULT_TEST_SIZE = 0.2
 N_FOLDS = 5
@@ -28,7 +30,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_mid0"))
     offsets = sizes.withColumn("_base", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from volspark import tables
 from volspark.operators import evaluation, splits
 from volspark.plans.store import model_inputs, store_rows
+from volspark.session import materialize
 
 KEYS = ["crypto_name", "date"]
 
@@ -22,7 +23,7 @@ def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quantile_label(spark: SparkSession, folder: str, q: float = splits.DEFAULT_QUANTILE) -> DataFrame:
-    store = store_rows(spark, folder).checkpoint(eager=True)
+    store = materialize(store_rows(spark, folder))
     return splits.quantile_label(store, q).select(*KEYS, splits.TARGET, "label_threshold", "high_volatility")
 
 
@@ -65,7 +66,7 @@ def one_hot_asset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _alert_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    store = store_rows(spark, folder).checkpoint(eager=True)
+    store = materialize(store_rows(spark, folder))
     threshold = splits.exact_quantile(store, splits.TARGET, splits.DEFAULT_QUANTILE)
     return evaluation.alert_pairs(tables.forecasts(spark, folder), store, threshold)
 

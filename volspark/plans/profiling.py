@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volspark import tables
 from volspark.operators import cleaning, profile
-from volspark.session import run_folder
+from volspark.session import run_folder, materialize
 
 
 def _typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +54,10 @@ def write_profile(spark: SparkSession, typed: DataFrame, out_dir: str) -> DataFr
 
     The typed raw rows are checkpointed once, since seven tables read them.
     """
-    typed = typed.checkpoint(eager=True)
+    typed = materialize(typed)
     report = profile.report_rows(profile.dataset_summary(typed), profile.missing_profile(typed),
                                  profile.mean_volatility_ranking(typed))
-    returns = profile.log_returns_by_name(typed).checkpoint(eager=True)
+    returns = materialize(profile.log_returns_by_name(typed))
     outputs = {
         "report": report,
         "top_cap_price_trends": profile.top_cap_price_trends(typed),

@@ -20,9 +20,11 @@ from volspark.models import estimators, explain, tuning
 from volspark.models.preprocess import FEATURES, fit_preprocessor
 from volspark.operators import evaluation, splits
 from volspark.plans.store import model_inputs, store_rows
-from volspark.session import checkpoint_root, run_folder
+from volspark.session import checkpoint_root, run_folder, materialize
 
 KEYS = ["crypto_name", "date"]
+# Bumped when the saved pipeline layout changes, so older saved models are not reused.
+MODEL_FORMAT = 2
 
 
 def _fingerprint(folder: str, extra: dict) -> str:
@@ -32,7 +34,8 @@ def _fingerprint(folder: str, extra: dict) -> str:
         stamp = [os.path.abspath(path), st.st_size, int(st.st_mtime)]
     except OSError:
         stamp = [path]
-    return hashlib.sha1(json.dumps([stamp, extra], sort_keys=True, default=str).encode()).hexdigest()[:16]
+    key = [stamp, extra, MODEL_FORMAT]
+    return hashlib.sha1(json.dumps(key, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
 def split_store(spark: SparkSession, folder: str, test_size: float = splits.DEFAULT_TEST_SIZE) -> DataFrame:
@@ -146,7 +149,7 @@ def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "model")
     model.write().overwrite().save(path)
     model.write().overwrite().save(path)
-    test = split_store(spark, folder).filter(F.col("split") == "test").checkpoint(eager=True)
+    test = materialize(split_store(spark, folder).filter(F.col("split") == "test"))
     before = estimators.predict(model, test, KEYS).withColumnRenamed("prediction", "prediction_before")
     reloaded = PipelineModel.load(path)
     after = estimators.predict(reloaded, test, KEYS).withColumnRenamed("prediction", "prediction_after")
@@ -171,7 +174,7 @@ def random_search_regressor(spark: SparkSession, folder: str, families: dict | N
     """Tune both families by time-ordered random search; refit the winner, save it and the leaderboard."""
     families = families or tuning.REGRESSOR_SPACES
     split = split_store(spark, folder)
-    train = split.filter(F.col("split") == "train").checkpoint(eager=True)
+    train = materialize(split.filter(F.col("split") == "train"))
     m = train.count()
     numeric = numeric_inputs(split)
     records = tuning.random_search(train, numeric, m, families, tuning.score_regression_draw)
@@ -196,7 +199,7 @@ def random_search_classifier(spark: SparkSession, folder: str, space: dict | Non
                              out_dir: str | None = None) -> DataFrame:
     space = space or tuning.CLASSIFIER_SPACE
     labeled = labeled_split(spark, folder)
-    train = labeled.filter(F.col("split") == "train").checkpoint(eager=True)
+    train = materialize(labeled.filter(F.col("split") == "train"))
     m = train.count()
     numeric = numeric_inputs(labeled)
     records = tuning.random_search(train, numeric, m, {estimators.CLASSIFIER: space}, tuning.score_classifier_draw)
@@ -238,9 +241,9 @@ def train_high_vol_classifier(spark: SparkSession, folder: str, q: float = split
     splits.validate_quantile(q)
     splits.validate_test_size(test_size)
     out_dir = out_dir or run_folder(spark, "classifier-training")
-    labeled = labeled_split(spark, folder, q, test_size).checkpoint(eager=True)
+    labeled = materialize(labeled_split(spark, folder, q, test_size))
     threshold = labeled.select("label_threshold").first()[0]
-    train = labeled.filter(F.col("split") == "train").checkpoint(eager=True)
+    train = materialize(labeled.filter(F.col("split") == "train"))
     test = labeled.filter(F.col("split") == "test")
     numeric = numeric_inputs(labeled)
     records = tuning.random_search(train, numeric, train.count(), {estimators.CLASSIFIER: space or tuning.CLASSIFIER_SPACE},

@@ -54,3 +54,14 @@ def ensure_spark_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Later stages then read the saved rows, so a lost executor does not force a
+    recomputation from the raw files, and values that depend on evaluation
+    order (monotonic ids, partition ids) stay fixed.
+    """
+    ensure_spark_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volspark.session import materialize
+
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
@@ -38,7 +40,7 @@ def read_buckets(spark: SparkSession, path: str, schema, buckets_df: DataFrame)
 
 def overwrite_buckets(df: DataFrame, path: str) -> None:
     """Replace exactly the bucket partitions present in ``df``."""
-    materialized = df.checkpoint(eager=True)
+    materialized = materialize(df)
     (materialized.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
