@@ -125,7 +125,106 @@ ALERT_BREACHES_SQL = f"""
 SELECT crypto_name, predicted_volatility FROM {_SNAPSHOT} WHERE predicted_volatility >= 0.05
 """
 
+_TS_PATTERN = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z'"
+
+
+def _ts(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, {_TS_PATTERN}) THEN TRY_CAST({c} AS TIMESTAMPTZ) END"
+
+
+def _num(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '{_NUM}') AND isfinite(TRY_CAST({c} AS DOUBLE)) "
+            f"THEN TRY_CAST({c} AS DOUBLE) END")
+
+
+_VALUES = ["open", "high", "low", "close", "volume", "market_cap"]
+
+TYPED_RAW_BARS_SQL = (
+    "SELECT row_id AS ingest_order, coalesce(crypto_name, 'nan') AS crypto_name, "
+    f"{_date('date')} AS date, {_ts('timestamp')} AS timestamp, "
+    + ", ".join(f"{_num_keep_inf(c)} AS {c}" for c in _VALUES)
+    + " FROM price_bars"
+)
+
+COERCE_BAR_VALUES_SQL = (
+    f"SELECT row_id, coalesce({_strip('crypto_name')}, 'nan') AS crypto_name, "
+    f"{_date('date')} AS date, {_ts('timestamp')} AS timestamp, "
+    + ", ".join(f"{_num(c)} AS {c}" for c in ["open", "high", "low", "close"])
+    + ", "
+    + ", ".join(f"CASE WHEN {_num(c)} > 0 THEN {_num(c)} END AS {c}" for c in ["volume", "market_cap"])
+    + " FROM price_bars"
+)
+
+
+def _currency(v: str) -> str:
+    steps = [v + " / 1000.0" * k for k in range(5)]
+    whens = " ".join(f"WHEN abs({steps[k]}) < 1000.0 THEN '$' || format('{{:,.1f}}', {steps[k]}) || '{suffix}'"
+                     for k, suffix in enumerate(["", "K", "M", "B", "T"]))
+    return (f"CASE WHEN {v} IS NULL OR NOT isfinite({v}) OR {v} <= 0 THEN '\u2013' {whens} "
+            f"ELSE '$' || format('{{:,.1f}}', {v} / 1000.0 / 1000.0 / 1000.0 / 1000.0 / 1000.0) || 'P' END")
+
+
+COMPACT_MARKET_CAP_SQL = f"""
+SELECT crypto_name, market_cap, {_currency('market_cap')} AS market_cap_text FROM {_SNAPSHOT}
+"""
+
+
+def _band(v: str) -> str:
+    return (f"CASE WHEN {v} < 0.02 THEN '\U0001F7E2 Calm seas' WHEN {v} < 0.05 THEN '\U0001F7E1 Keep watch' "
+            f"ELSE '\U0001F534 High alert' END")
+
+
+WATCHLIST_SQL = f"""
+SELECT row_number() OVER (ORDER BY predicted_volatility DESC NULLS LAST, crypto_name) AS rank, crypto_name,
+       {_band('predicted_volatility')} AS risk_level,
+       CASE WHEN predicted_volatility IS NULL THEN 'nan' ELSE format('{{:.3f}}', predicted_volatility) END
+         AS predicted_text,
+       {_currency('market_cap')} AS market_cap_text
+FROM {_SNAPSHOT}
+ORDER BY predicted_volatility DESC NULLS LAST, crypto_name LIMIT 10
+"""
+
+_LENSES = f"""
+snap AS {_SNAPSHOT},
+v AS (SELECT view_id, coalesce(alert_threshold, 0.05) AS threshold,
+             CASE WHEN focus_mode = 'Large caps' THEN 'L' WHEN focus_mode = 'Smaller caps' THEN 'S' ELSE 'A' END
+               AS lens
+      FROM watch_views),
+large AS (SELECT * FROM snap ORDER BY market_cap DESC NULLS LAST, crypto_name LIMIT 12),
+small AS (SELECT * FROM snap WHERE market_cap <= (SELECT median(market_cap) FROM snap)),
+focus AS (SELECT 'L' AS lens, * FROM large UNION ALL SELECT 'S', * FROM small UNION ALL SELECT 'A', * FROM snap)
+"""
+
+VIEW_ALERT_COUNTS_SQL = f"""
+WITH {_LENSES}
+SELECT v.view_id, v.threshold,
+       (SELECT count(*) FROM focus f WHERE f.lens = v.lens) AS focus_rows,
+       (SELECT count(*) FROM focus f WHERE f.lens = v.lens AND f.predicted_volatility >= v.threshold) AS alert_count,
+       (SELECT count(*) FILTER (WHERE s.predicted_volatility >= v.threshold) / count(*) FROM snap s)
+         AS share_at_or_above
+FROM v
+"""
+
+VIEW_WATCHLISTS_SQL = f"""
+WITH {_LENSES},
+ranked AS (
+  SELECT lens, crypto_name, predicted_volatility, market_cap,
+         row_number() OVER (PARTITION BY lens ORDER BY predicted_volatility DESC NULLS LAST, crypto_name) AS rank
+  FROM focus)
+SELECT v.view_id, r.rank, r.crypto_name, {_band('r.predicted_volatility')} AS risk_level,
+       CASE WHEN r.predicted_volatility IS NULL THEN 'nan' ELSE format('{{:.3f}}', r.predicted_volatility) END
+         AS predicted_text,
+       {_currency('r.market_cap')} AS market_cap_text
+FROM v JOIN ranked r ON r.lens = v.lens AND r.rank <= 10
+"""
+
 ORACLES = {
+    "view_alert_counts": (VIEW_ALERT_COUNTS_SQL, ["view_id"]),
+    "view_watchlists": (VIEW_WATCHLISTS_SQL, ["view_id", "crypto_name"]),
+    "typed_raw_bars": (TYPED_RAW_BARS_SQL, ["ingest_order"]),
+    "coerce_bar_values": (COERCE_BAR_VALUES_SQL, ["row_id"]),
+    "compact_market_cap": (COMPACT_MARKET_CAP_SQL, ["crypto_name"]),
+    "watchlist": (WATCHLIST_SQL, ["crypto_name"]),
     "normalize_asset_names": (NORMALIZE_ASSET_NAMES_SQL, ["raw_name"]),
     "first_bar_per_day": (FIRST_BAR_PER_DAY_SQL, ["crypto_name", "date"]),
     "dataset_summary": (DATASET_SUMMARY_SQL, []),
