@@ -25,11 +25,18 @@ from pyspark.sql import functions as F
 UNDATED_RANGE = 1 << 24  # file rows per chunk of undated rows
 
 
+# Stands in for the missing date of undated chunks so chunk keys have no NULLs;
+# the undated flag in the key keeps such chunks apart from a real day.
+_UNDATED_DAY = "9999-12-31"
+
+
 def _chunk_columns(date_col: str, order_col: str) -> list[Column]:
+    undated = F.col(date_col).isNull()
     return [
-        F.col(date_col).alias("_c_date"),
-        F.when(F.col(date_col).isNull(), F.floor(F.col(order_col) / F.lit(UNDATED_RANGE)))
-        .otherwise(F.lit(0)).cast("bigint").alias("_c_part"),
+        undated.alias("_c_undated"),
+        F.coalesce(F.col(date_col), F.lit(_UNDATED_DAY).cast("date")).alias("_c_date"),
+        F.when(undated, F.floor(F.col(order_col) / F.lit(UNDATED_RANGE))).otherwise(F.lit(0))
+        .cast("bigint").alias("_c_part"),
     ]
 
 
@@ -49,7 +56,7 @@ def previous_values(
     at or before it in that order; ``_cur`` is the row's (filled) value.
     Rows before the first ``k`` of a key see a shorter array.
     """
-    chunk_key = [key, "_c_date", "_c_part"]
+    chunk_key = [key, "_c_undated", "_c_date", "_c_part"]
     rows = df.select("*", *_chunk_columns(date_col, order_col))
     v = F.col(value_col)
     in_chunk = Window.partitionBy(*chunk_key).orderBy(order_col)
@@ -70,7 +77,7 @@ def previous_values(
             F.max_by(F.col("_local"), F.col(order_col)).alias("_last"),
         )
     )
-    chunk_order = Window.partitionBy(key).orderBy(F.col("_c_date").asc_nulls_last(), "_c_part")
+    chunk_order = Window.partitionBy(key).orderBy("_c_undated", "_c_date", "_c_part")
     before = chunk_order.rowsBetween(Window.unboundedPreceding, -1)
     if forward_fill:
         tails = tails.withColumn("_carry", F.last("_last", ignorenulls=True).over(before))
@@ -85,10 +92,8 @@ def previous_values(
         F.slice(gathered, F.greatest(F.size(gathered) - F.lit(k - 1), F.lit(1)), k).alias("_halo"),
     )
 
-    # Undated rows form chunks whose date is NULL, so the join is null-safe on the date.
-    halo = halo.select(*[F.col(c).alias(f"_h{c}") for c in chunk_key], "_carry", "_halo")
-    cond = [rows[c].eqNullSafe(halo[f"_h{c}"]) for c in chunk_key]
-    joined = rows.join(halo, cond, "left").drop(*[f"_h{c}" for c in chunk_key])
+    # Rows keep their partitioning by chunk key, so only the small halo table moves.
+    joined = rows.join(halo, chunk_key, "left")
     if forward_fill:
         cur = F.coalesce(F.col("_local"), F.col("_carry"))
     else:
@@ -102,4 +107,4 @@ def previous_values(
     both = F.concat(F.coalesce(F.col("_halo"), F.array().cast(f"array<{df.schema[value_col].dataType.simpleString()}>")), local_prev)
     prev = F.slice(both, F.greatest(F.size(both) - F.lit(k - 1), F.lit(1)), k)
     return joined.withColumn("_prev", prev).drop(
-        "_c_date", "_c_part", "_local", "_rn_desc", "_carry", "_halo")
+        "_c_undated", "_c_date", "_c_part", "_local", "_rn_desc", "_carry", "_halo")
