@@ -218,7 +218,135 @@ SELECT v.view_id, r.rank, r.crypto_name, {_band('r.predicted_volatility')} AS ri
 FROM v JOIN ranked r ON r.lens = v.lens AND r.rank <= 10
 """
 
+def _div(a: str, b: str) -> str:
+    """a / b, NULL for a zero or NULL divisor and for a non-finite result."""
+    q = f"(CASE WHEN ({b}) = 0 THEN NULL ELSE ({a}) / ({b}) END)"
+    return f"(CASE WHEN isfinite({q}) THEN {q} END)"
+
+
+def _fill(c: str) -> str:
+    v0, p0, v1, p1 = (f"{c}_{x}" for x in ("v0", "p0", "v1", "p1"))
+    return (f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN {p0} IS NULL THEN {v1} WHEN {p1} IS NULL THEN {v0} "
+            f"ELSE {v0} + (({v1} - {v0}) / ({p1} - {p0})) * (pos - {p0}) END")
+
+
+def _fill_frames(c: str) -> str:
+    return (f"last_value({c} IGNORE NULLS) OVER asc_run AS {c}_v0, "
+            f"last_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER asc_run AS {c}_p0, "
+            f"last_value({c} IGNORE NULLS) OVER desc_run AS {c}_v1, "
+            f"last_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER desc_run AS {c}_p1")
+
+
+_INTERPOLATED = f"""
+coerced AS ({COERCE_BAR_VALUES_SQL}),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY crypto_name, date ORDER BY row_id) AS rn
+                        FROM coerced) WHERE rn = 1),
+positioned AS (SELECT *, row_number() OVER (PARTITION BY crypto_name ORDER BY date ASC NULLS LAST) AS pos FROM kept),
+framed AS (SELECT *, {", ".join(_fill_frames(c) for c in _VALUES)} FROM positioned
+           WINDOW asc_run AS (PARTITION BY crypto_name ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  desc_run AS (PARTITION BY crypto_name ORDER BY pos DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+filled AS (SELECT crypto_name, date, timestamp, {", ".join(f"{_fill(c)} AS {c}" for c in _VALUES)} FROM framed)
+"""
+
+INTERPOLATE_BAR_GAPS_SQL = f"WITH {_INTERPOLATED} SELECT crypto_name, date, {', '.join(_VALUES)} FROM filled"
+
+CLEAN_BARS_SQL = (f"WITH {_INTERPOLATED} SELECT crypto_name, date, timestamp, {', '.join(_VALUES)} "
+                  "FROM filled WHERE date IS NOT NULL")
+
+
+def _trail(n: int) -> str:
+    return f"(PARTITION BY crypto_name ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+_ORDERED = "(PARTITION BY crypto_name ORDER BY date)"
+_LOG_CLOSE = "(CASE WHEN close IS NOT NULL THEN ln(greatest(close, 1e-9)) END)"
+
+
+def _rel(k: int) -> str:
+    q = _div("close", f"lag(close, {k}) OVER {_ORDERED}")
+    return f"(CASE WHEN isfinite({q} - 1) THEN {q} - 1 END)"
+
+
+_STAGE1 = ", ".join([
+    f"{_LOG_CLOSE} - lag({_LOG_CLOSE}) OVER {_ORDERED} AS log_return",
+    f"{_rel(1)} AS pct_change_close",
+    "CASE WHEN lag(close) OVER {o} IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL "
+    "THEN greatest(high - low, abs(high - lag(close) OVER {o}), abs(low - lag(close) OVER {o})) END AS true_range"
+    .format(o=_ORDERED),
+    *[f"avg(close) OVER {_trail(n)} AS close_ma_{n}, stddev_samp(close) OVER {_trail(n)} AS close_std_{n}, "
+      f"avg(volume) OVER {_trail(n)} AS volume_ma_{n}" for n in (3, 7, 14, 30)],
+    f"{_div('4 * stddev_samp(close) OVER ' + _trail(20), 'avg(close) OVER ' + _trail(20) + ' + 1e-9')}"
+    " AS bollinger_bandwidth_20",
+    f"{_rel(3)} AS momentum_3", f"{_rel(7)} AS momentum_7",
+    f"{_div('volume - avg(volume) OVER ' + _trail(7), 'stddev_samp(volume) OVER ' + _trail(7) + ' + 1e-9')}"
+    " AS volume_zscore_7",
+    f"{_div('volume', 'high - low + 1e-6')} AS liquidity_ratio",
+    f"{_div('volume', 'market_cap + 1e-9')} AS volume_to_market_cap",
+    "high - low AS price_range",
+    f"{_div('high - low', 'close + 1e-9')} AS normalized_range",
+    "close - open AS body_size",
+    "CASE WHEN market_cap IS NOT NULL THEN ln(market_cap + 1e-9) END AS log_market_cap",
+    "CAST(date - DATE '0001-01-01' + 1 AS BIGINT) AS date_ordinal",
+    "CAST(isodow(date) - 1 AS BIGINT) AS day_of_week",
+    "CAST(week(date) AS BIGINT) AS week_of_year",
+    "CAST(month(date) AS BIGINT) AS month",
+    "CAST(year(date) AS BIGINT) AS year",
+    f"CAST(row_number() OVER {_ORDERED} - 1 AS BIGINT) AS days_since_listing",
+])
+
+_FUTURE = "(PARTITION BY crypto_name ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING)"
+_STAGE2 = ", ".join([
+    *[f"stddev_samp(log_return) OVER {_trail(n)} AS return_std_{n}" for n in (3, 7, 14, 30)],
+    f"avg(true_range) OVER {_trail(14)} AS atr_14",
+    f"avg(volume_to_market_cap) OVER {_trail(5)} AS liquidity_trend_5",
+    f"CASE WHEN count(log_return) OVER {_FUTURE} = 7 THEN stddev_samp(log_return) OVER {_FUTURE} END"
+    " AS future_volatility_7d",
+])
+
+_FEATURES = f"""
+WITH {_INTERPOLATED},
+clean AS (SELECT crypto_name, date, timestamp, {', '.join(_VALUES)} FROM filled WHERE date IS NOT NULL),
+s1 AS (SELECT *, {_STAGE1} FROM clean),
+s2 AS (SELECT *, {_STAGE2} FROM s1),
+feat AS (SELECT *, {_div('return_std_7', 'return_std_30 + 1e-9')} AS volatility_ratio FROM s2)
+"""
+
+
+def _feature_sql(columns: list[str]) -> str:
+    return f"{_FEATURES} SELECT crypto_name, date, {', '.join(columns)} FROM feat"
+
+
+LOG_RETURNS_SQL = _feature_sql(["log_return", "pct_change_close"])
+TRUE_RANGE_ATR_SQL = _feature_sql(["true_range", "atr_14"])
+ROLLING_PRICE_STATS_SQL = _feature_sql([f"close_ma_{n}" for n in (3, 7, 14, 30)] + [f"close_std_{n}" for n in (3, 7, 14, 30)]
+                                       + [f"volume_ma_{n}" for n in (3, 7, 14, 30)])
+REALIZED_VOLATILITY_SQL = _feature_sql([f"return_std_{n}" for n in (3, 7, 14, 30)] + ["volatility_ratio"])
+BOLLINGER_BANDWIDTH_SQL = _feature_sql(["bollinger_bandwidth_20"])
+MOMENTUM_SQL = _feature_sql(["momentum_3", "momentum_7"])
+VOLUME_ZSCORE_SQL = _feature_sql(["volume_zscore_7"])
+LIQUIDITY_FEATURES_SQL = _feature_sql(["liquidity_ratio", "volume_to_market_cap", "liquidity_trend_5"])
+RANGE_FEATURES_SQL = _feature_sql(["price_range", "normalized_range", "body_size", "log_market_cap"])
+CALENDAR_FEATURES_SQL = _feature_sql(["date_ordinal", "day_of_week", "week_of_year", "month", "year",
+                                      "days_since_listing"])
+FORWARD_VOLATILITY_LABEL_SQL = _feature_sql(["future_volatility_7d"])
+ASSET_LIST_SQL = f"{_FEATURES} SELECT DISTINCT crypto_name FROM feat WHERE future_volatility_7d IS NOT NULL"
+
 ORACLES = {
+    "interpolate_bar_gaps": (INTERPOLATE_BAR_GAPS_SQL, ["crypto_name", "date"]),
+    "clean_bars": (CLEAN_BARS_SQL, ["crypto_name", "date"]),
+    "log_returns": (LOG_RETURNS_SQL, ["crypto_name", "date"]),
+    "true_range_atr": (TRUE_RANGE_ATR_SQL, ["crypto_name", "date"]),
+    "rolling_price_stats": (ROLLING_PRICE_STATS_SQL, ["crypto_name", "date"]),
+    "realized_volatility": (REALIZED_VOLATILITY_SQL, ["crypto_name", "date"]),
+    "bollinger_bandwidth": (BOLLINGER_BANDWIDTH_SQL, ["crypto_name", "date"]),
+    "momentum": (MOMENTUM_SQL, ["crypto_name", "date"]),
+    "volume_zscore": (VOLUME_ZSCORE_SQL, ["crypto_name", "date"]),
+    "liquidity_features": (LIQUIDITY_FEATURES_SQL, ["crypto_name", "date"]),
+    "range_features": (RANGE_FEATURES_SQL, ["crypto_name", "date"]),
+    "calendar_features": (CALENDAR_FEATURES_SQL, ["crypto_name", "date"]),
+    "forward_volatility_label": (FORWARD_VOLATILITY_LABEL_SQL, ["crypto_name", "date"]),
+    "asset_list": (ASSET_LIST_SQL, ["crypto_name"]),
     "view_alert_counts": (VIEW_ALERT_COUNTS_SQL, ["view_id"]),
     "view_watchlists": (VIEW_WATCHLISTS_SQL, ["view_id", "crypto_name"]),
     "typed_raw_bars": (TYPED_RAW_BARS_SQL, ["ingest_order"]),
