@@ -332,7 +332,151 @@ CALENDAR_FEATURES_SQL = _feature_sql(["date_ordinal", "day_of_week", "week_of_ye
 FORWARD_VOLATILITY_LABEL_SQL = _feature_sql(["future_volatility_7d"])
 ASSET_LIST_SQL = f"{_FEATURES} SELECT DISTINCT crypto_name FROM feat WHERE future_volatility_7d IS NOT NULL"
 
+_RUN = "(PARTITION BY crypto_name ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+
+def _ema(span: int) -> str:
+    a = f"(2.0 / {span + 1})"
+    return f"list_reduce(list(close) OVER {_RUN}, lambda acc, x: (1 - {a}) * acc + {a} * x)"
+
+
+def _smoothed(col: str) -> str:
+    return (f"list_reduce(list({col}) FILTER (WHERE {col} IS NOT NULL) OVER {_RUN}, "
+            f"lambda acc, x: (1 - 1.0 / 14) * acc + (1.0 / 14) * x)")
+
+
+_SMOOTH = f"""
+deltas AS (SELECT *, close - lag(close) OVER {_ORDERED} AS _delta FROM feat),
+moves AS (SELECT *, CASE WHEN _delta IS NULL THEN NULL WHEN _delta > 0 THEN _delta ELSE 0.0 END AS _gain,
+                    CASE WHEN _delta IS NULL THEN NULL WHEN _delta < 0 THEN -_delta ELSE 0.0 END AS _loss FROM deltas),
+smooth AS (SELECT *, {_ema(12)} AS ema_12, {_ema(26)} AS ema_26, count(_gain) OVER {_RUN} AS _changes,
+                  {_smoothed('_gain')} AS _g, {_smoothed('_loss')} AS _l FROM moves),
+full_features AS (SELECT *, ema_12 - ema_26 AS macd,
+                         CASE WHEN _changes >= 14 THEN 100 - 100 / (1 + _g / (_l + 1e-9)) END AS rsi_14 FROM smooth),
+store AS (SELECT * FROM full_features WHERE future_volatility_7d IS NOT NULL)
+"""
+
+_STORE = _FEATURES.rstrip() + "," + _SMOOTH
+
+EMA_MACD_SQL = f"{_STORE} SELECT crypto_name, date, ema_12, ema_26, macd FROM full_features"
+RSI_14_SQL = f"{_STORE} SELECT crypto_name, date, rsi_14 FROM full_features"
+
+_TRAIN_CUT = "(SELECT CAST(floor(count(*) * CAST(0.8 AS DOUBLE)) AS BIGINT) FROM store)"
+_POSITIONED = f"""
+in_time_order AS (SELECT *, row_number() OVER (ORDER BY date, crypto_name) - 1 AS position FROM store),
+train AS (SELECT * FROM in_time_order WHERE position < {_TRAIN_CUT})
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = (f"{_STORE}, {_POSITIONED} SELECT crypto_name, date, position, "
+                           f"CASE WHEN position < {_TRAIN_CUT} THEN 'train' ELSE 'test' END AS split FROM in_time_order")
+
+TIME_SERIES_FOLDS_SQL = f"""{_STORE}, c AS (SELECT {_TRAIN_CUT} AS m)
+SELECT CAST(i AS BIGINT) AS fold, m - (5 - i) * (m // 6) AS train_end, m - (5 - i) * (m // 6) AS valid_start,
+       m - (4 - i) * (m // 6) AS valid_end
+FROM c, range(5) AS t(i)
+"""
+
+_LABEL_THRESHOLD = "(SELECT quantile_cont(future_volatility_7d, 0.8) FROM store)"
+
+QUANTILE_LABEL_SQL = f"""{_STORE}
+SELECT crypto_name, date, future_volatility_7d, {_LABEL_THRESHOLD} AS label_threshold,
+       CAST(CASE WHEN future_volatility_7d >= {_LABEL_THRESHOLD} THEN 1 ELSE 0 END AS BIGINT) AS high_volatility
+FROM store
+"""
+
+# Numeric model inputs of the store, in store column order.
+NUMERIC_INPUTS = [
+    "open", "high", "low", "close", "volume", "market_cap",
+    "log_return", "pct_change_close", "true_range", "atr_14",
+    "close_ma_3", "close_ma_7", "close_ma_14", "close_ma_30",
+    "close_std_3", "close_std_7", "close_std_14", "close_std_30",
+    "volume_ma_3", "volume_ma_7", "volume_ma_14", "volume_ma_30",
+    "return_std_3", "return_std_7", "return_std_14", "return_std_30", "volatility_ratio",
+    "ema_12", "ema_26", "macd", "rsi_14", "bollinger_bandwidth_20",
+    "momentum_3", "momentum_7", "volume_zscore_7",
+    "liquidity_ratio", "volume_to_market_cap", "liquidity_trend_5",
+    "price_range", "normalized_range", "body_size", "log_market_cap",
+    "date_ordinal", "day_of_week", "week_of_year", "month", "year", "days_since_listing",
+]
+
+MODEL_FEATURE_LIST_SQL = ("SELECT * FROM (VALUES "
+                          + ", ".join(f"('{c}', 'numeric')" for c in NUMERIC_INPUTS)
+                          + ", ('crypto_name', 'categorical')) AS t(feature, kind)")
+
+STANDARD_SCALE_SQL = f"{_STORE}, {_POSITIONED} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, avg({c}) AS mean, stddev_pop({c}) AS std, "
+    f"CASE WHEN stddev_pop({c}) IS NULL OR stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale FROM train"
+    for c in NUMERIC_INPUTS)
+
+ONE_HOT_ASSET_SQL = f"""{_STORE}, {_POSITIONED},
+cats AS (SELECT crypto_name, CAST(row_number() OVER (ORDER BY crypto_name) - 1 AS BIGINT) AS slot
+         FROM (SELECT DISTINCT crypto_name FROM train))
+SELECT a.crypto_name, c.slot FROM (SELECT DISTINCT crypto_name FROM store) a LEFT JOIN cats c USING (crypto_name)
+"""
+
+_PAIRS = f"""
+preds AS (SELECT crypto_name, as_of_date AS date, model_name,
+                 CASE WHEN isnan(predicted_volatility) THEN NULL ELSE predicted_volatility END AS pv
+          FROM (SELECT *, row_number() OVER (PARTITION BY crypto_name, as_of_date
+                                             ORDER BY scored_at DESC, forecast_id DESC) AS rn FROM vol_forecasts)
+          WHERE rn = 1),
+pairs AS (SELECT p.model_name, p.pv, s.future_volatility_7d AS y,
+                 CASE WHEN s.future_volatility_7d >= {_LABEL_THRESHOLD} THEN 1 ELSE 0 END AS actual,
+                 CASE WHEN p.pv >= {_LABEL_THRESHOLD} THEN 1 ELSE 0 END AS predicted
+          FROM preds p JOIN store s USING (crypto_name, date) WHERE p.pv IS NOT NULL),
+cells AS (SELECT count(*) FILTER (WHERE actual = 0 AND predicted = 0) AS tn,
+                 count(*) FILTER (WHERE actual = 0 AND predicted = 1) AS fp,
+                 count(*) FILTER (WHERE actual = 1 AND predicted = 0) AS fn,
+                 count(*) FILTER (WHERE actual = 1 AND predicted = 1) AS tp FROM pairs)
+"""
+
+FORECAST_ERROR_METRICS_SQL = f"""{_STORE}, {_PAIRS}
+SELECT model_name, count(*) AS pairs, sqrt(avg((pv - y) * (pv - y))) AS rmse, avg(abs(pv - y)) AS mae,
+       CASE WHEN var_pop(y) * count(*) > 0 THEN 1 - sum((pv - y) * (pv - y)) / (var_pop(y) * count(*)) END AS r2
+FROM pairs GROUP BY model_name
+"""
+
+
+def _ratio(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) > 0 THEN CAST({num} AS DOUBLE) / ({den}) ELSE 0.0 END"
+
+
+ALERT_CLASSIFICATION_METRICS_SQL = f"""{_STORE}, {_PAIRS}
+SELECT tn + fp + fn + tp AS n, {_ratio('tp + tn', 'tn + fp + fn + tp')} AS accuracy,
+       CASE WHEN (tn + fp > 0) AND (tp + fn > 0) THEN ({_ratio('tn', 'tn + fp')} + {_ratio('tp', 'tp + fn')}) / 2
+            WHEN tn + fp > 0 THEN {_ratio('tn', 'tn + fp')} WHEN tp + fn > 0 THEN {_ratio('tp', 'tp + fn')}
+            ELSE 0.0 END AS balanced_accuracy,
+       {_ratio('tp', 'tp + fp')} AS precision, {_ratio('tp', 'tp + fn')} AS recall,
+       {_ratio('2 * tp', '2 * tp + fp + fn')} AS f1
+FROM cells
+"""
+
+ALERT_CONFUSION_MATRIX_SQL = f"""{_STORE}, {_PAIRS}
+SELECT CAST(a AS BIGINT) AS actual, CAST(p AS BIGINT) AS predicted,
+       CASE WHEN a = 0 AND p = 0 THEN tn WHEN a = 0 THEN fp WHEN p = 0 THEN fn ELSE tp END AS n
+FROM cells, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS t(a, p)
+"""
+
+MAJORITY_BASELINE_SQL = f"""{_STORE}, {_PAIRS}
+SELECT count(*) AS n, avg(CAST(actual AS DOUBLE)) AS positive_rate,
+       CASE WHEN count(*) > 0 THEN greatest(avg(CAST(actual AS DOUBLE)), 1 - avg(CAST(actual AS DOUBLE))) END
+         AS baseline_accuracy
+FROM pairs
+"""
+
 ORACLES = {
+    "ema_macd": (EMA_MACD_SQL, ["crypto_name", "date"]),
+    "rsi_14": (RSI_14_SQL, ["crypto_name", "date"]),
+    "chronological_split": (CHRONOLOGICAL_SPLIT_SQL, ["crypto_name", "date"]),
+    "time_series_folds": (TIME_SERIES_FOLDS_SQL, ["fold"]),
+    "quantile_label": (QUANTILE_LABEL_SQL, ["crypto_name", "date"]),
+    "model_feature_list": (MODEL_FEATURE_LIST_SQL, ["feature"]),
+    "standard_scale": (STANDARD_SCALE_SQL, ["feature"]),
+    "one_hot_asset": (ONE_HOT_ASSET_SQL, ["crypto_name"]),
+    "forecast_error_metrics": (FORECAST_ERROR_METRICS_SQL, ["model_name"]),
+    "alert_classification_metrics": (ALERT_CLASSIFICATION_METRICS_SQL, []),
+    "alert_confusion_matrix": (ALERT_CONFUSION_MATRIX_SQL, ["actual", "predicted"]),
+    "majority_baseline": (MAJORITY_BASELINE_SQL, []),
     "interpolate_bar_gaps": (INTERPOLATE_BAR_GAPS_SQL, ["crypto_name", "date"]),
     "clean_bars": (CLEAN_BARS_SQL, ["crypto_name", "date"]),
     "log_returns": (LOG_RETURNS_SQL, ["crypto_name", "date"]),
