@@ -464,7 +464,79 @@ SELECT count(*) AS n, avg(CAST(actual AS DOUBLE)) AS positive_rate,
 FROM pairs
 """
 
+STORE_COLUMN_LIST = ", ".join(["crypto_name", "date", "timestamp", *NUMERIC_INPUTS[:6], *NUMERIC_INPUTS[6:],
+                               "future_volatility_7d"])
+
+LOAD_RAW_BARS_SQL = ("SELECT open, high, low, close, volume, market_cap, timestamp, crypto_name, date, "
+                     "row_id AS ingest_order FROM price_bars")
+ASSET_FEATURES_SQL = f"{_STORE} SELECT {STORE_COLUMN_LIST} FROM full_features"
+FEATURE_STORE_SQL = f"{_STORE} SELECT {STORE_COLUMN_LIST} FROM store"
+
+_HISTORY = f"""
+latest_rows AS (SELECT crypto_name, date, close, future_volatility_7d,
+                       row_number() OVER (PARTITION BY crypto_name ORDER BY date DESC) AS age FROM store),
+preds AS (SELECT crypto_name, as_of_date AS date,
+                 CASE WHEN isnan(predicted_volatility) THEN NULL ELSE predicted_volatility END AS predicted_volatility
+          FROM (SELECT *, row_number() OVER (PARTITION BY crypto_name, as_of_date
+                                             ORDER BY scored_at DESC, forecast_id DESC) AS rn FROM vol_forecasts)
+          WHERE rn = 1),
+history AS (SELECT l.crypto_name, l.date, l.close, p.predicted_volatility, l.future_volatility_7d, l.age
+            FROM latest_rows l LEFT JOIN preds p USING (crypto_name, date))
+"""
+
+ASSET_HISTORY_SQL = f"""{_STORE}, {_HISTORY}
+SELECT crypto_name, date, close, predicted_volatility, future_volatility_7d FROM history
+WHERE crypto_name = 'Quorvex' AND age <= 180
+"""
+
+PREDICTED_VS_REALIZED_SQL = f"""{_STORE}, {_HISTORY}
+SELECT date, 'predicted_volatility' AS series, predicted_volatility AS volatility FROM history
+WHERE crypto_name = 'Quorvex' AND age <= 180
+UNION ALL
+SELECT date, 'future_volatility_7d', future_volatility_7d FROM history WHERE crypto_name = 'Quorvex' AND age <= 180
+"""
+
+RECENT_ROWS_SQL = f"""{_STORE}, {_HISTORY}
+SELECT date, close, predicted_volatility, future_volatility_7d FROM history
+WHERE crypto_name = 'Quorvex' AND age <= 20
+"""
+
+VIEW_DRILLDOWNS_SQL = f"""{_STORE}, {_HISTORY},
+v AS (SELECT view_id, {_strip('crypto_name')} AS asset,
+             least(greatest(coalesce(horizon_days, 180), 60), 365) AS horizon FROM watch_views)
+SELECT v.view_id, h.date, h.close, h.predicted_volatility, h.future_volatility_7d
+FROM v JOIN history h ON h.crypto_name = v.asset AND h.age <= v.horizon
+"""
+
+TOP_CAP_PRICE_TRENDS_SQL = f"""
+WITH t AS (
+  SELECT coalesce(crypto_name, 'nan') AS crypto_name, {_date('date')} AS d, row_id,
+         {_num_keep_inf('market_cap')} AS cap, {_num_keep_inf('close')} AS close
+  FROM price_bars),
+latest AS (SELECT n.crypto_name, l.cap FROM (SELECT DISTINCT crypto_name FROM t) n
+           LEFT JOIN (SELECT crypto_name, cap FROM (
+                        SELECT crypto_name, cap, row_number() OVER (
+                          PARTITION BY crypto_name ORDER BY d IS NULL DESC, d DESC, row_id DESC) AS rn
+                        FROM t WHERE cap IS NOT NULL) WHERE rn = 1) l USING (crypto_name)),
+top AS (SELECT crypto_name FROM latest ORDER BY cap DESC NULLS LAST, crypto_name LIMIT 5)
+SELECT crypto_name, d AS date, avg(close) AS close FROM t
+WHERE crypto_name IN (SELECT crypto_name FROM top) AND d IS NOT NULL
+GROUP BY crypto_name, d
+"""
+
 ORACLES = {
+    "load_raw_bars": (LOAD_RAW_BARS_SQL, ["ingest_order"]),
+    "asset_features": (ASSET_FEATURES_SQL, ["crypto_name", "date"]),
+    "build_feature_store": (FEATURE_STORE_SQL, ["crypto_name", "date"]),
+    "read_feature_store": (FEATURE_STORE_SQL, ["crypto_name", "date"]),
+    "incremental_feature_store_upsert": (FEATURE_STORE_SQL, ["crypto_name", "date"]),
+    "stream_clean_bars": (CLEAN_BARS_SQL, ["crypto_name", "date"]),
+    "stream_latest_forecasts": (LATEST_FORECAST_PER_ASSET_SQL, ["crypto_name"]),
+    "asset_history": (ASSET_HISTORY_SQL, ["date"]),
+    "predicted_vs_realized": (PREDICTED_VS_REALIZED_SQL, ["date", "series"]),
+    "recent_rows": (RECENT_ROWS_SQL, ["date"]),
+    "view_drilldowns": (VIEW_DRILLDOWNS_SQL, ["view_id", "date"]),
+    "top_cap_price_trends": (TOP_CAP_PRICE_TRENDS_SQL, ["crypto_name", "date"]),
     "ema_macd": (EMA_MACD_SQL, ["crypto_name", "date"]),
     "rsi_14": (RSI_14_SQL, ["crypto_name", "date"]),
     "chronological_split": (CHRONOLOGICAL_SPLIT_SQL, ["crypto_name", "date"]),
