@@ -524,7 +524,97 @@ WHERE crypto_name IN (SELECT crypto_name FROM top) AND d IS NOT NULL
 GROUP BY crypto_name, d
 """
 
+_PROFILE_ORDER = "(PARTITION BY crypto_name ORDER BY d ASC NULLS LAST, row_id)"
+_TYPED_CLOSE = f"""
+t AS (SELECT coalesce(crypto_name, 'nan') AS crypto_name, {_date('date')} AS d, row_id,
+             {_num_keep_inf('close')} AS close FROM price_bars)
+"""
+
+MEAN_VOLATILITY_RANKING_SQL = f"""
+WITH {_TYPED_CLOSE},
+filled AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY crypto_name ORDER BY d ASC NULLS LAST, row_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ff FROM t),
+rets AS (SELECT *, CASE WHEN lag(ff) OVER {_PROFILE_ORDER} IS NULL OR lag(ff) OVER {_PROFILE_ORDER} = 0 THEN NULL
+                        ELSE ff / lag(ff) OVER {_PROFILE_ORDER} - 1 END AS ret FROM filled),
+vols AS (SELECT crypto_name,
+                CASE WHEN count(CASE WHEN isfinite(ret) THEN ret END) OVER w7 = 7 THEN stddev_samp(ret) OVER w7 END AS v
+         FROM rets WINDOW w7 AS (PARTITION BY crypto_name ORDER BY d ASC NULLS LAST, row_id
+                                 ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+means AS (SELECT crypto_name, avg(v) AS mean_vol FROM vols GROUP BY crypto_name)
+SELECT row_number() OVER (ORDER BY mean_vol DESC NULLS LAST, crypto_name) AS rank, crypto_name, mean_vol
+FROM means ORDER BY mean_vol DESC NULLS LAST, crypto_name LIMIT 5
+"""
+
+_RETURNS = f"""
+{_TYPED_CLOSE},
+lagged AS (SELECT *, lag(close) OVER {_PROFILE_ORDER} AS prev, row_number() OVER {_PROFILE_ORDER} AS rn FROM t),
+raw_returns AS (SELECT ln(greatest(close, 1e-9)) - ln(greatest(prev, 1e-9)) AS x FROM lagged
+                WHERE rn > 1 AND close IS NOT NULL AND prev IS NOT NULL),
+ret AS (SELECT x FROM raw_returns WHERE isfinite(x))
+"""
+
+
+def _edge(i: str) -> str:
+    return f"(CASE WHEN {i} >= 100 THEN hi ELSE lo + {i} * w END)"
+
+
+RETURN_HISTOGRAM_SQL = f"""
+WITH {_RETURNS},
+st AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM ret),
+sw AS (SELECT lo, hi, (hi - lo) / 100 AS w FROM st),
+g0 AS (SELECT x, lo, hi, w, least(greatest(floor((x - lo) / w), 0), 99) AS k0 FROM ret, sw),
+g1 AS (SELECT *, CASE WHEN x < {_edge('k0')} THEN k0 - 1 ELSE k0 END AS k1 FROM g0),
+g2 AS (SELECT *, CASE WHEN k1 < 99 AND x >= {_edge('(k1 + 1)')} THEN k1 + 1 ELSE k1 END AS k FROM g1),
+counts AS (SELECT CAST(k + 1 AS BIGINT) AS bin, count(*) AS n FROM g2 GROUP BY k)
+SELECT CAST(b.bin AS BIGINT) AS bin, lo + (b.bin - 1) * w AS bin_lo,
+       CASE WHEN b.bin = 100 THEN hi ELSE lo + b.bin * w END AS bin_hi, coalesce(c.n, 0) AS n
+FROM range(1, 101) AS b(bin) CROSS JOIN sw LEFT JOIN counts c ON c.bin = b.bin
+"""
+
+RETURN_DENSITY_SQL = f"""
+WITH {_RETURNS},
+st AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) AS s FROM ret),
+pars AS (SELECT lo, hi, s * pow(n, -0.2) AS h, (hi - lo) / 100 AS w FROM st),
+grid AS (SELECT i, CASE WHEN i = 199 THEN hi ELSE i * ((hi - lo) / 199) + lo END AS gx, h, w
+         FROM range(200) AS t(i) CROSS JOIN pars)
+SELECT CAST(i + 1 AS BIGINT) AS point, gx AS x,
+       sum(exp(-0.5 * pow((gx - x) / h, 2))) * (w / h / sqrt(2 * pi())) AS density
+FROM grid CROSS JOIN ret GROUP BY i, gx, h, w
+"""
+
+
+def _corr(a: str, b: str) -> str:
+    if a == b:
+        return (f"CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+                f"THEN 1.0 END")
+    return (f"CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+            f"THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END")
+
+
+CORRELATION_MATRIX_SQL = (
+    "WITH v AS (SELECT " + ", ".join(f"{_num(c)} AS {c}" for c in _VALUES) + " FROM price_bars) "
+    + " UNION ALL ".join(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {_corr(a, b)} AS r FROM v"
+                         for a in _VALUES for b in _VALUES)
+)
+
+PROFILE_RAW_BARS_SQL = f"""
+WITH summary AS ({DATASET_SUMMARY_SQL}), missing AS ({MISSING_PROFILE_SQL}), ranking AS ({MEAN_VOLATILITY_RANKING_SQL})
+SELECT 'summary' AS section, CAST(1 AS BIGINT) AS rank, 'observations' AS item, format('{{:,}}', rows) AS value
+FROM summary
+UNION ALL SELECT 'summary', 2, 'assets', CAST(assets AS VARCHAR) FROM summary
+UNION ALL SELECT 'summary', 3, 'start_date', strftime(start_date, '%Y-%m-%d') FROM summary
+UNION ALL SELECT 'summary', 4, 'end_date', strftime(end_date, '%Y-%m-%d') FROM summary
+UNION ALL SELECT 'missing', rank, column_name, CAST(missing_pct AS VARCHAR) FROM missing
+UNION ALL SELECT 'volatility', rank, crypto_name, format('{{:.4f}}', mean_vol) FROM ranking
+"""
+
 ORACLES = {
+    "mean_volatility_ranking": (MEAN_VOLATILITY_RANKING_SQL, ["rank"]),
+    "return_histogram": (RETURN_HISTOGRAM_SQL, ["bin"]),
+    "return_density": (RETURN_DENSITY_SQL, ["point"]),
+    "correlation_matrix": (CORRELATION_MATRIX_SQL, ["col_a", "col_b"]),
+    "profile_raw_bars": (PROFILE_RAW_BARS_SQL, ["section", "rank"]),
     "load_raw_bars": (LOAD_RAW_BARS_SQL, ["ingest_order"]),
     "asset_features": (ASSET_FEATURES_SQL, ["crypto_name", "date"]),
     "build_feature_store": (FEATURE_STORE_SQL, ["crypto_name", "date"]),
