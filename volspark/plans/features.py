@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from volspark import tables
 from volspark.operators import cleaning, indicators
@@ -110,6 +109,3 @@ def rsi_14(spark: SparkSession, folder: str) -> DataFrame:
 def labeled_features(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the feature store holds, before writing: labeled rows of asset_features."""
     return indicators.drop_unlabeled(asset_features(spark, folder))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from volspark.operators.indicators import INTEGER_FEATURES, STORE_COLUMNS, TARGET
+from volspark.operators.indicators import INTEGER_FEATURES, STORE_COLUMNS
 
 PARTITION_COLUMN = "year"
 
@@ -49,7 +49,3 @@ def read_feature_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the store back with its 52 columns in order; filters on year prune partitions."""
     df = spark.read.schema(store_schema()).parquet(path)
     return df.select(*[F.col(c) for c in STORE_COLUMNS])
-
-
-def model_label() -> str:
-    return TARGET
