@@ -58,3 +58,13 @@ def test_chronological_split_positions(spark, sf01):
     keys = list(zip(ordered["date"], ordered["crypto_name"]))
     assert keys == sorted(keys)
     assert (split["split"] == "train").sum() == math.floor(n * 0.8)
+
+
+def test_approx_threshold_within_rank_bound(spark, sf01):
+    got = evaluation.approx_label_threshold(spark, sf01).first()
+    labels = evaluation.quantile_label(spark, sf01).toPandas()["future_volatility_7d"]
+    rows = int(labels.notna().sum())
+    assert got["rows"] == rows
+    rank = int((labels <= got["label_threshold"]).sum())
+    assert abs(rank - 0.8 * rows) <= 0.001 * rows + 1
+    assert got["positives"] == int((labels >= got["label_threshold"]).sum())
