@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volspark.llm.language import identify_languages, learn_languages
+from volspark.llm.licenses import find_licenses
 from volspark.llm.line_dedup import drop_shared_lines
+from volspark.llm.piece_encoding import decode, encode
 from volspark.llm.simhash import near_duplicates
 
 
@@ -27,3 +33,31 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint, and the smallest document that near-duplicate links reach."""
     return near_duplicates(_documents(spark, folder, "text")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """Content of a SentencePiece model file, by default the one in the folder TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+
+
+def sampled_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: a sampled segmentation into pieces, and whether it decodes to the very text."""
+    model = piece_model()
+    pieces = encode(_documents(spark, folder, "text"), model)
+    return pieces.select("doc_id", "pieces", F.array_size("pieces").alias("n_pieces"),
+                         decode("pieces", model).eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language, by a model that a fifth of the documents is kept from."""
+    docs = _documents(spark, folder, "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    model = learn_languages(docs.filter(~F.col("held_out")))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).select(
+        "doc_id", "held_out", F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"), F.col("language_rejected").alias("rejected"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the licence that its whole text is, and the licence notices in it by line."""
+    return find_licenses(_documents(spark, folder, "text")).select("doc_id", "license", "notices")
