@@ -21,8 +21,9 @@ def test_round_trip_is_exact_and_repeatable(spark):
     model = piece_model()
     docs = clashing(documents(spark, TEXTS), "pieces")
     encoded = encode(docs, model)
-    assert encoded.columns == [c for c in docs.columns if c != "pieces"] + ["pieces"]
-    found = encoded.select("doc_id", "text", "pieces", decode("pieces", model).alias("again")).collect()
+    assert encoded.columns == [c for c in docs.columns if c != "pieces"] + ["pieces", "lossless"]
+    found = encoded.withColumn("again", decode("pieces", model)).collect()
+    assert all(r.lossless for r in found)
     assert [r.again for r in found] == [r.text for r in found]
     assert {r.text for r in found} == set(TEXTS)
     apart = encode(docs.repartition(5), model).collect()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from volspark.llm.language import identify_languages, learn_languages
 from volspark.llm.licenses import find_licenses
 from volspark.llm.line_dedup import drop_shared_lines
-from volspark.llm.piece_encoding import decode, encode
+from volspark.llm.piece_encoding import encode
 from volspark.llm.simhash import near_duplicates
 
 
@@ -42,10 +42,8 @@ def piece_model(path: str | None = None) -> bytes:
 
 def sampled_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: a sampled segmentation into pieces, and whether it decodes to the very text."""
-    model = piece_model()
-    pieces = encode(_documents(spark, folder, "text"), model)
-    return pieces.select("doc_id", "pieces", F.array_size("pieces").alias("n_pieces"),
-                         decode("pieces", model).eqNullSafe(F.col("text")).alias("lossless"))
+    encoded = encode(_documents(spark, folder, "text"), piece_model())
+    return encoded.select("doc_id", F.array_size("pieces").alias("n_pieces"), "pieces", "lossless")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,12 +27,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, IntegerType, StringType, StructField, StructType)
 
 from volspark.llm.frames import packed, unpacked
 
 SPACE_MARK = "▁"
+SLICE_TEXTS = 500
 SLICE_WORDS = 300_000
+PIECES = pa.list_(pa.int32())
 _WORD = re.compile(r" {0,8}[^ ]{1,24}| {1,32}")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,8 +84,7 @@ class Pieces:
         """Slots of hashes, and which hashes are known."""
         hashed = np.maximum(hashed * _STEP, np.uint64(1))
         slot = _advanced(self.hashes, self.bucket[hashed >> np.uint64(46)], hashed - np.uint64(1))
-        known = self.hashes[slot] == hashed
-        return np.where(known, slot, 0), known
+        return slot, self.hashes[slot] == hashed
 
 
 def _advanced(ascending: np.ndarray, slot: np.ndarray, beyond: np.ndarray) -> np.ndarray:
@@ -118,59 +120,65 @@ class Lattices:
     """Lattices of distinct words after the forward pass.
 
     Words are ordered from long to short, and nodes by position: the node after character
-    ``p`` of word ``w`` is ``first[p] + w``.  The edges into node ``n`` stand together, with
+    ``p`` of word ``w`` is ``w`` above the first node of ``p``.  The edges into node ``n`` stand together, with
     ``n`` plus their summed chances in ``reach``, from ``edge[n]`` on; a draw takes the first
     that reaches above ``n + draw``.  ``source`` is the node that an edge comes from, -1 at a
     word's start, and ``piece`` its piece, or -1 less the code of a character without one.
     """
 
     def __init__(self, pieces: Pieces, words: list[str]):
-        lengths = np.array([len(word) for word in words])
+        lengths = np.fromiter(map(len, words), np.int32, len(words))
         order = np.argsort(-lengths, kind="stable")
         lengths = lengths[order]
         codes = np.frombuffer("".join([words[i] for i in order]).encode("utf-32-le"), np.uint32)
-        word = np.repeat(np.arange(len(words)), lengths)
-        at = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        sizes = np.bincount(at, minlength=1)  # words that have a position
-        self.first = np.concatenate([[0], np.cumsum(sizes)])
-
-        ends, edges = at.copy(), []
-        start, hashed = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        at = np.arange(len(codes), dtype=np.int32) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        sizes = np.bincount(at)  # words that have a position
+        first = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        node = first[at] + word  # after each character
+        before = np.where(at > 0, np.roll(node, 1), -1)
+        room = lengths[word] - at
+
+        edges = []
+        start, hashed = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64)
         for extra in range(int(lengths[0])):
-            inside = at[start] + extra < lengths[word[start]]
-            start, hashed = start[inside], hashed[inside]
-            hashed = _rolled(hashed, codes[start + extra].astype(np.uint64))
+            inside = room[start] > extra
+            start = start[inside]
+            hashed = _rolled(hashed[inside], codes[start + extra])
             slot, known = pieces.find(hashed)
-            piece, weight = np.where(known, pieces.ids[slot], -1), pieces.weights[slot]
-            hit = piece >= 0
-            edges.append((start[hit], ends[start[hit]] + extra, piece[hit], weight[hit]))
+            start, hashed, slot = start[known], hashed[known], slot[known]
+            hit = pieces.ids[slot] >= 0
+            whole, slot = start[hit], slot[hit]
+            edges.append((node[whole + extra], before[whole], pieces.ids[slot], pieces.weights[slot]))
             if extra == 0:
-                lack = start[~hit]
-                edges.append((lack, ends[lack], -1 - codes[lack].astype(np.int32),
-                              np.full(len(lack), pieces.byte_weight)))
-            start, hashed = start[known], hashed[known]
+                lack = np.ones(len(codes), bool)
+                lack[whole] = False
+                edges.append((node[lack], before[lack], -1 - codes[lack].astype(np.int32),
+                              np.full(int(lack.sum()), pieces.byte_weight)))
             if not len(start):
                 break
-        start, end, piece, weight = (np.concatenate(x) for x in zip(*edges))
-        node = self.first[end] + word[start]
-        by_node = np.argsort(node, kind="stable")
-        node, start, self.piece, weight = node[by_node], start[by_node], piece[by_node], weight[by_node]
-        self.source = np.where(at[start] > 0, self.first[at[start] - 1] + word[start], -1)
-
-        total = np.zeros(self.first[-1])
-        bounds = np.searchsorted(node, self.first)
-        for position, (low, high) in enumerate(zip(bounds, bounds[1:])):
-            before = self.source[low:high]
-            weight[low:high] *= np.where(before >= 0, total[before], 1.0)
-            base = self.first[position]
-            total[base:self.first[position + 1]] = np.bincount(
-                node[low:high] - base, weight[low:high], sizes[position])
-        after = np.cumsum(np.bincount(node))
+
+        n_nodes = len(codes)
+        after = np.cumsum(sum(np.bincount(end, minlength=n_nodes) for end, *_ in edges))
         self.edge = np.concatenate([[0], after[:-1]])
-        self.reach = np.clip(np.cumsum(weight / total[node]), node, node + 1)
-        self.reach[after - 1] = np.arange(1, len(total) + 1)
+        free, n_edges = self.edge.copy(), int(after[-1])
+        self.source, self.piece = np.empty(n_edges, np.int32), np.empty(n_edges, np.int32)
+        weight, target = np.empty(n_edges), np.repeat(np.arange(n_nodes), after - self.edge)
+        for end, source, piece, own in edges:  # no two of equal length end at one node
+            place = free[end]
+            self.source[place], self.piece[place], weight[place] = source, piece, own
+            free[end] = place + 1
+
+        total = np.ones(n_nodes + 1)  # the last stands for the start of words
+        for low_node, high_node in zip(first, first[1:]):
+            low, high = self.edge[low_node], after[high_node - 1]
+            weight[low:high] *= total[self.source[low:high]]
+            total[low_node:high_node] = np.add.reduceat(
+                weight[low:high], self.edge[low_node:high_node] - low)
+        self.reach = np.clip(np.cumsum(weight / total[target]), target, target + 1)
+        self.reach[after - 1] = np.arange(1, n_nodes + 1)
         self.last = np.empty(len(words), np.int64)
-        self.last[order] = self.first[lengths - 1] + np.arange(len(words))
+        self.last[order] = first[lengths - 1] + np.arange(len(words))
 
     def sample(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path through each word; ``keys`` seed the draws. Returns all pieces in order, and counts."""
@@ -238,33 +246,47 @@ def sampled_pieces(model: bytes, texts: list[str | None], keys: list[int]) -> li
             for text, found in zip(texts, parts)]
 
 
+def decoded(model: bytes, pieces: np.ndarray) -> str:
+    """The text that piece ids stand for."""
+    parts = _pieces(model).decoded
+    return b"".join([parts[i] for i in pieces.tolist()])[1:].decode()
+
+
 def _encoded(model: bytes):
-    @F.arrow_udf(ArrayType(IntegerType()))
+    @F.arrow_udf(StructType([StructField("pieces", ArrayType(IntegerType())),
+                             StructField("lossless", BooleanType())]))
     def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        found = sampled_pieces(model, texts.to_pylist(), keys.to_pylist())
-        return pa.array(found, pa.list_(pa.int32()))
+        lists, lossless = [pa.array([], PIECES)], []
+        for i in range(0, len(texts), SLICE_TEXTS):
+            part = texts.slice(i, SLICE_TEXTS).to_pylist()
+            found = sampled_pieces(model, part, keys.slice(i, SLICE_TEXTS).to_pylist())
+            lists.append(pa.array(found, PIECES))
+            lossless += [ids is None or decoded(model, ids) == text for ids, text in zip(found, part)]
+        return pa.StructArray.from_arrays(
+            [pa.concat_arrays(lists), pa.array(lossless, pa.bool_())], ["pieces", "lossless"])
 
     return encoded
 
 
 def encode(docs: DataFrame, model: bytes, seed: int = 0, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
-    """``docs`` with ``pieces``: the ids of one sampled segmentation of each text.
+    """``docs`` with ``pieces``, the ids of one sampled segmentation of each text, and ``lossless``.
 
-    ``model`` is the content of a SentencePiece model file with byte pieces.
+    ``model`` is the content of a SentencePiece model file with byte pieces.  ``lossless``
+    tells that the pieces were decoded again and gave the very text.
     """
     rows = packed(docs, id_col, text_col)
+    rows = rows.withColumn("found", _encoded(model)("text", F.xxhash64(F.lit(seed), "id")))
     return unpacked(rows, docs, id_col, text_col,
-                    pieces=_encoded(model)("text", F.xxhash64(F.lit(seed), "id")))
+                    pieces=F.col("found.pieces"), lossless=F.col("found.lossless"))
 
 
 def decode(pieces: Column | str, model: bytes) -> Column:
-    """The text that piece ids stand for."""
+    """The texts that lists of piece ids stand for; null for null."""
 
     @F.arrow_udf(StringType())
-    def decoded(lists: pa.Array) -> pa.Array:
-        parts = _pieces(model).decoded
-        return pa.array([None if ids is None else b"".join([parts[i] for i in ids])[1:].decode()
-                         for ids in lists.to_pylist()], pa.string())
+    def texts(lists: pa.Array) -> pa.Array:
+        return pa.array([decoded(model, ids.values.to_numpy()) if ids.is_valid else None
+                         for ids in lists], pa.string())
 
-    return decoded(pieces)
+    return texts(pieces)
