@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volspark.llm.decontamination import find_questions
 from volspark.llm.language import identify_languages, learn_languages
 from volspark.llm.licenses import find_licenses
 from volspark.llm.line_dedup import drop_shared_lines
@@ -59,3 +60,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the licence that its whole text is, and the licence notices in it by line."""
     return find_licenses(_documents(spark, folder, "text")).select("doc_id", "license", "notices")
+
+
+def leaked_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the benchmark's questions that it has, also with other numbers, names or units."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return find_questions(_documents(spark, folder, "text"), benchmark).select(
+        "doc_id", "leaked_items", (F.size("leaked_items") > 0).alias("contaminated"))
