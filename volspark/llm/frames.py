@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from volspark.session import run_folder
 
 SLICE_BYTES = 8 << 20
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -43,11 +44,17 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later jobs start from the written rows, also after executors are lost, and
-    Spark plans their joins with known sizes and splits skewed ones.
+    Spark plans their joins with known sizes and splits skewed ones.  The shuffle files of
+    the finished job are removed at once, so that the disk holds one job's at a time.
     """
-    path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, purpose)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.select("*").write.parquet(path)  # select: a plan made under the setting
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

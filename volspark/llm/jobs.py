@@ -12,8 +12,10 @@ from volspark.llm.decontamination import find_questions
 from volspark.llm.language import identify_languages, learn_languages
 from volspark.llm.licenses import find_licenses
 from volspark.llm.line_dedup import drop_shared_lines
+from volspark.llm.personal_data import CERTAIN, find_personal_data
 from volspark.llm.piece_encoding import encode
 from volspark.llm.simhash import near_duplicates
+from volspark.llm.substring_dedup import drop_repeated_passages
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -67,3 +69,22 @@ def leaked_questions(spark: SparkSession, folder: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return find_questions(_documents(spark, folder, "text"), benchmark).select(
         "doc_id", "leaked_items", (F.size("leaked_items") > 0).alias("contaminated"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, how many went as part of earlier documents' passages, the rest's digest."""
+    return drop_repeated_passages(_documents(spark, folder, "text")).select(
+        "doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many spans of each certain kind it has, their digest, and all spans as text."""
+    found = find_personal_data(_documents(spark, folder, "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in CERTAIN]
+    return found.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s.certain)), 256)
+                        .alias("base_sha256"), listed(F.col("spans")).alias("spans"))
