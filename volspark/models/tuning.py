@@ -29,19 +29,18 @@ REGRESSOR_SPACES = {
             "learning_rate": ("loguniform", 0.005, 0.2),
             "rounds": 800,
             "max_depth": ("choice", [3, 4, 5, 6, None]),
-            "max_leaf_nodes": ("int", 31, 256),
-            "min_samples_leaf": ("int", 20, 201),
-            "l2_regularization": ("loguniform", 1e-4, 10.0),
-            "max_bins": ("int", 128, 256),
+            "max_leaf_nodes": ("int", 31, 255),
+            "min_samples_leaf": ("int", 20, 200),
+            "max_bins": ("int", 128, 255),
         },
     },
     estimators.STOCHASTIC_GBT: {
         "draws": 35,
         "space": {
             "learning_rate": ("loguniform", 0.01, 0.2),
-            "rounds": ("int", 200, 1201),
-            "max_depth": ("int", 2, 7),
-            "min_samples_leaf": ("int", 5, 101),
+            "rounds": ("int", 200, 1200),
+            "max_depth": ("int", 2, 6),
+            "min_samples_leaf": ("int", 5, 100),
             "subsample": ("loguniform", 0.6, 1.0),
         },
     },
@@ -52,10 +51,9 @@ CLASSIFIER_SPACE = {
         "learning_rate": ("loguniform", 0.01, 0.2),
         "rounds": 600,
         "max_depth": ("choice", [3, 4, 5, 6, None]),
-        "max_leaf_nodes": ("int", 15, 128),
-        "min_samples_leaf": ("int", 10, 201),
-        "l2_regularization": ("loguniform", 1e-5, 10.0),
-        "max_bins": ("int", 64, 256),
+        "max_leaf_nodes": ("int", 15, 127),
+        "min_samples_leaf": ("int", 10, 200),
+        "max_bins": ("int", 64, 255),
     },
 }
 

@@ -101,7 +101,8 @@ def top_cap_price_trends(typed: DataFrame) -> DataFrame:
     caps = latest_market_cap(typed)
     top = caps.orderBy(F.col("market_cap").desc_nulls_last(), F.col("crypto_name").asc()).limit(TOP_N)
     picked = typed.filter(F.col("date").isNotNull()).join(F.broadcast(top.select("crypto_name")), "crypto_name", "left_semi")
-    return picked.groupBy("crypto_name", "date").agg(F.avg("close").alias("close"))
+    mean = F.avg("close")  # of inf and -inf: no number
+    return picked.groupBy("crypto_name", "date").agg(F.when(~F.isnan(mean), mean).alias("close"))
 
 
 def log_returns_by_name(typed: DataFrame) -> DataFrame:

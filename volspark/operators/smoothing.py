@@ -10,6 +10,7 @@ is exact in any session time zone.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +28,25 @@ RSI_PERIOD = 14
 RSI_EPS = 1e-9
 
 
+def _strength_index(close: pd.Series) -> pd.Series:
+    """RSI: the share of rises in the smoothed size of all price moves, in percent.
+
+    Each side's average starts at the first move and takes in 1/RSI_PERIOD of every later
+    one; it counts from the RSI_PERIOD-th move on.
+    """
+    moves = np.diff(close.to_numpy(), prepend=np.nan)
+    sides = pd.DataFrame({"up": np.maximum(moves, 0), "down": np.maximum(-moves, 0)}, index=close.index)
+    mean = sides.ewm(alpha=1 / RSI_PERIOD, adjust=False, min_periods=RSI_PERIOD).mean()
+    return 100 * mean["up"] / (mean["up"] + mean["down"] + RSI_EPS)
+
+
 def _smooth_asset(pdf: pd.DataFrame) -> pd.DataFrame:
-    """EMA of close for spans 12 and 26 and the 14-period RSI of one asset."""
+    """The averages of close for ``EMA_SPANS`` and the RSI of one asset, by day."""
     pdf = pdf.sort_values("_day", kind="mergesort")
     close = pdf["close"].astype("float64")
-    pdf["ema_12"] = close.ewm(span=12, adjust=False).mean()
-    pdf["ema_26"] = close.ewm(span=26, adjust=False).mean()
-    delta = close.diff()
-    gain = delta.clip(lower=0.0)
-    loss = -delta.clip(upper=0.0)
-    avg_gain = gain.ewm(alpha=1.0 / 14, min_periods=14, adjust=False).mean()
-    avg_loss = loss.ewm(alpha=1.0 / 14, min_periods=14, adjust=False).mean()
-    pdf["rsi_14"] = 100.0 - 100.0 / (1.0 + avg_gain / (avg_loss + 1e-9))
+    for span in EMA_SPANS:
+        pdf[f"ema_{span}"] = close.ewm(span=span, adjust=False).mean()
+    pdf[f"rsi_{RSI_PERIOD}"] = _strength_index(close)
     return pdf
 
 

@@ -108,6 +108,7 @@ def approx_label_threshold(store: DataFrame, q: float = DEFAULT_QUANTILE) -> Dat
     labels = store.select(F.col(TARGET).alias("y")).filter(F.col("y").isNotNull())
     stats = labels.agg(F.count(F.lit(1)).alias("rows"),
                        F.percentile_approx("y", q, APPROX_ACCURACY).alias("label_threshold"))
-    t = stats.first()["label_threshold"]
-    positives = labels.filter(F.col("y") >= F.lit(t)).count() if t is not None else 0
-    return stats.withColumn("positives", F.lit(positives).cast("bigint"))
+    rows, threshold = stats.first()  # the sketch may differ in another run: one run serves all columns
+    positives = labels.filter(F.col("y") >= F.lit(threshold)).count() if threshold is not None else 0
+    return store.sparkSession.createDataFrame(
+        [(rows, threshold, positives)], "rows bigint, label_threshold double, positives bigint")

@@ -3,9 +3,9 @@
 A view's watchlist depends only on its focus lens, and only three lenses
 differ ('Large caps', 'Smaller caps', everything else).  The three watchlists
 are at most 30 rows, so they are computed once and broadcast to the views.
-Alert counts use the distinct thresholds of all views: each focus row is
-counted against a broadcast, size-checked array of thresholds, and per-threshold
-totals are joined back to the views, so no view is paired with assets.
+Alert counts sort the predictions and the distinct thresholds of all views
+together: a threshold's place in that order tells how many predictions reach it,
+so no view or threshold is paired with assets, and there may be any number of them.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from volspark.functions.parsing import strip_edges
 from volspark.operators import monitor
+from volspark.operators.splits import with_global_position
 
 LENSES = [monitor.LARGE_CAPS, monitor.SMALLER_CAPS, monitor.ALL_ASSETS]
-MAX_BROADCAST_THRESHOLDS = 4096
+WHOLE_SNAPSHOT = "whole snapshot"
 
 
 def view_settings(views: DataFrame) -> DataFrame:
@@ -54,44 +55,41 @@ def view_watchlists(views: DataFrame, snapshot: DataFrame) -> DataFrame:
         "view_id", "rank", "crypto_name", "risk_level", "predicted_text", "market_cap_text")
 
 
-def _counts_at_or_above(values: DataFrame, thresholds: list[float], group: list[str]) -> DataFrame:
-    """Per group and threshold, the number of values at or above it.
+def _counts_at_or_above(values: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per lens and threshold, ``reached``: the number of predictions at or above it.
 
-    Each value is mapped to the number of sorted thresholds it reaches (count of
-    thresholds <= value); a running sum over that small index gives the counts.
+    In descending order, the rows before a threshold are the predictions that reach it, other
+    thresholds, and the rows of earlier lenses; the last two are counted and taken off.
     """
-    ts = sorted(set(thresholds))
-    arr = F.array(*[F.lit(t) for t in ts])
-    pv = F.col("predicted_volatility")
-    reached = F.when(pv.isNull(), F.lit(0)).otherwise(F.size(F.filter(arr, lambda t: t <= pv)))
-    hist = values.groupBy(*group, reached.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    rows = []
-    for i, t in enumerate(ts):
-        rows.append(F.struct(F.lit(t).alias("threshold"), F.lit(i + 1).alias("_need")))
-    tab = hist.select(*group, "_k", "_n", F.explode(F.array(*rows)).alias("t"))
-    return (tab.groupBy(*group, F.col("t.threshold").alias("threshold"))
-            .agg(F.sum(F.when(F.col("_k") >= F.col("t._need"), F.col("_n")).otherwise(F.lit(0))).alias("_count")))
+    present = values.select("lens", F.col("predicted_volatility").alias("level")).filter("level IS NOT NULL")
+    sizes = {r["lens"]: r["count"] for r in present.groupBy("lens").count().collect()}
+    lenses = sorted([*LENSES, WHOLE_SNAPSHOT])
+    earlier = F.create_map(*(F.lit(x) for i, lens in enumerate(lenses)
+                             for x in (lens, sum(sizes.get(before, 0) for before in lenses[:i]))))
+    asked = thresholds.select(F.explode(F.lit(lenses)).alias("lens"), F.col("threshold").alias("level"))
+    order = [F.col("lens").asc(), F.col("level").desc()]
+    both = present.withColumn("asked", F.lit(0)).union(asked.withColumn("asked", F.lit(1)))
+    among_all = with_global_position(both, [*order, F.col("asked").asc()], "place").filter("asked = 1")
+    among_asked = with_global_position(asked, order, "rank")
+    return among_all.join(among_asked, ["lens", "level"]).select(
+        "lens", F.col("level").alias("threshold"),
+        (F.col("place") - F.col("rank") - earlier[F.col("lens")]).alias("reached"))
 
 
 def view_alert_counts(views: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per view, the rows of its focus set, those at or above its threshold, and the snapshot's share."""
     settings = view_settings(views)
-    distinct = settings.select("threshold").distinct()
-    n = distinct.count()
-    if n > MAX_BROADCAST_THRESHOLDS:
-        raise ValueError(f"{n} distinct alert thresholds exceed the broadcast bound {MAX_BROADCAST_THRESHOLDS}")
-    thresholds = [r[0] for r in distinct.collect()]
-    if not thresholds:
-        return settings.select("view_id", "threshold").withColumn("focus_rows", F.lit(0).cast("bigint")) \
-            .withColumn("alert_count", F.lit(0).cast("bigint")).withColumn("share_at_or_above", F.lit(None).cast("double"))
     focus = _lens_frames(snapshot)
     focus_rows = focus.groupBy("lens").agg(F.count(F.lit(1)).alias("focus_rows"))
-    alerts = _counts_at_or_above(focus, thresholds, ["lens"]).withColumnRenamed("_count", "alert_count")
-    total = snapshot.count()
-    shares = _counts_at_or_above(snapshot.withColumn("_all", F.lit(1)), thresholds, ["_all"]).select(
-        "threshold", F.try_divide(F.col("_count").cast("double"), F.lit(total)).alias("share_at_or_above"))
+    columns = ["lens", "predicted_volatility"]
+    reached = _counts_at_or_above(
+        focus.select(columns).union(snapshot.withColumn("lens", F.lit(WHOLE_SNAPSHOT)).select(columns)),
+        settings.select("threshold").distinct())
+    shares = reached.filter(F.col("lens") == WHOLE_SNAPSHOT).select(
+        "threshold", F.try_divide(F.col("reached").cast("double"), F.lit(snapshot.count())).alias("share_at_or_above"))
     out = (settings.join(F.broadcast(focus_rows), "lens", "left")
-           .join(F.broadcast(alerts), ["lens", "threshold"], "left")
-           .join(F.broadcast(shares), "threshold", "left"))
+           .join(reached.withColumnRenamed("reached", "alert_count"), ["lens", "threshold"], "left")
+           .join(shares, "threshold", "left"))
     return out.select(
         "view_id", "threshold",
         F.coalesce(F.col("focus_rows"), F.lit(0)).cast("bigint").alias("focus_rows"),
