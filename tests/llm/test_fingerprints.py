@@ -2,7 +2,6 @@
 
 import random
 
-import pyarrow as pa
 import xxhash
 
 from tests.llm.rows import ODD_TEXTS
@@ -30,4 +29,4 @@ def test_matches_plain_sets(spark):
         assert {x % 2**64 for x in r.changes.removed} == old - new
         assert {x % 2**64 for x in r.changes.added} == new - old
         assert (r.a == r.b) == (old == new)
-    assert found.limit(0).count() == 0 and pa.array([]) is not None
+    assert found.limit(0).count() == 0

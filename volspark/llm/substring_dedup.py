@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     ArrayType, IntegerType, LongType, StringType, StructField, StructType)
 
 from volspark.llm.frames import packed, saved, split_words, text_slices, unpacked
-from volspark.llm.windows import inside, mixed, window_hashes
+from volspark.llm.windows import mixed, window_hashes
 
 COUNTER_BITS = 48
 
