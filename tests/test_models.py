@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from volspark.models import estimators, explain
 from volspark.models.preprocess import fit_preprocessor
+from volspark.operators import splits
+from volspark.plans import training
+from volspark.session import run_folder
 
 NUMERIC = ["signal", "noise_a", "noise_b"]
 
@@ -58,3 +61,24 @@ def test_planted_signal_ranks_first(spark):
     imp = explain.permutation_importance(model, test, [*NUMERIC, "crypto_name"], repeats=3).collect()
     assert imp[0]["feature"] == "signal"
     assert len(imp) == 4
+    path = run_folder(spark, "importances-test")
+    training.write_importances(spark.createDataFrame(imp), path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert lines[0] == "feature,importance,std" and lines[1].startswith("signal,") and len(lines) == 5
+
+
+def test_saved_model_keeps_its_inputs_and_loads_in_a_new_session(spark):
+    train, path = _store(spark), run_folder(spark, "model-test")
+    model = estimators.fit_regressor(train, NUMERIC, PARAMS)
+    scores = training.scores_after_reload(model, [*NUMERIC, "crypto_name"], train, path).toPandas()
+    assert len(scores) == train.count()
+    assert np.array_equal(scores["prediction_before"], scores["prediction_after"])
+    assert training.load_model(spark, path)[1] == [*NUMERIC, "crypto_name"]
+
+
+def test_training_rows_are_the_earliest(spark):
+    store = _store(spark, n=23)
+    split = splits.chronological_split(store, 0.3).filter("split = 'train'").select("date", "crypto_name")
+    early = store.filter(splits.in_training(store, 0.3)).select("date", "crypto_name")
+    assert early.count() == 16 and early.exceptAll(split).isEmpty()
+    assert store.limit(0).filter(splits.in_training(store.limit(0))).isEmpty()

@@ -1,9 +1,11 @@
 """Physical plan properties: shuffle count, no single-partition windows, pushdown, layout independence."""
 
+import pytest
+
 from tests.compare import assert_frames_match
 from volspark import tables
 from volspark.operators import cleaning, indicators
-from volspark.plans import features, store
+from volspark.plans import dashboard, evaluation, features, store
 from volspark.session import run_folder
 from volspark.sources import feature_store
 
@@ -43,3 +45,16 @@ def test_model_inputs_exclude_helpers_and_labels():
     schema = feature_store.store_schema()
     names = [n for n, _ in store.model_inputs(schema)]
     assert len(names) == 49 and "future_volatility_7d" not in names and "date" not in names
+
+
+@pytest.mark.parametrize("query", [store.asset_list, dashboard.asset_history, dashboard.view_drilldowns,
+                                   evaluation.forecast_error_metrics])
+def test_store_readers_compute_only_what_they_need(spark, odd, query):
+    plan = _plan(query(spark, odd))
+    assert "InPandas" not in plan and "market_cap#" not in plan.partition("price_bars")[0].rpartition("FileScan")[2]
+
+
+def test_asset_filter_reaches_the_raw_scan(spark, odd):
+    plan = _plan(dashboard.asset_history(spark, odd))
+    above_scan = plan.partition("price_bars.parquet")[0].splitlines()[-2]
+    assert "Filter" in above_scan and "= Quorvex" in above_scan

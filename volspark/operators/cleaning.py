@@ -118,8 +118,8 @@ def interpolate_bar_gaps(deduped: DataFrame, carry: list[str] | None = None) ->
     """Per asset, fill NULL values linearly by row position in date order (undated row last).
 
     Dates and their gaps are ignored; a column NULL on every row of an asset stays
-    NULL.  Forward then backward fill, which the reference applies afterwards,
-    changes nothing once every gap is interpolated, so it is subsumed here.
+    NULL.  Forward then backward fill, if applied afterwards,
+    would change nothing once every gap is interpolated, so there is none.
     The position and the two running frames are computed once and shared by all
     six columns: one ascending and one descending sort per asset partition.
     """

@@ -52,6 +52,20 @@ def chronological_split(store: DataFrame, test_size: float = DEFAULT_TEST_SIZE)
     return positioned.withColumn("split", F.when(F.col("position") < F.lit(cut), F.lit("train")).otherwise(F.lit("test")))
 
 
+def in_training(keys: DataFrame, test_size: float = DEFAULT_TEST_SIZE) -> Column:
+    """Whether a store row is among the earliest ``1 - test_size`` of the rows with these ``date`` and ``crypto_name``.
+
+    Only the keys are ordered; the rows themselves are then told apart by the first test key.
+    """
+    order = [F.col("date").asc(), F.col("crypto_name").asc()]
+    ordered = with_global_position(keys.select("date", "crypto_name"), order)
+    first = ordered.filter(F.col("position") == train_rows(ordered.count(), test_size)).first()
+    if first is None:
+        return F.lit(True)
+    same_day = (F.col("date") == first["date"]) & (F.col("crypto_name") < first["crypto_name"])
+    return (F.col("date") < first["date"]) | same_day
+
+
 def validate_test_size(test_size: float, lo: float = 0.05, hi: float = 0.5) -> float:
     if not (lo <= test_size <= hi):
         raise ValueError(f"test_size must be between {lo} and {hi}, got {test_size}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volspark import tables
 from volspark.operators import monitor, views
-from volspark.plans.store import store_rows
+from volspark.plans.features import labeled_bars
 
 
 def latest_forecast_per_asset(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def watchlist(spark: SparkSession, folder: str, focus_mode: str = monitor.ALL_AS
 
 def asset_history(spark: SparkSession, folder: str, asset: str = monitor.DEFAULT_ASSET,
                   horizon: int = monitor.DEFAULT_HORIZON) -> DataFrame:
-    return monitor.asset_history(store_rows(spark, folder), tables.forecasts(spark, folder), asset, horizon)
+    return monitor.asset_history(labeled_bars(spark, folder), tables.forecasts(spark, folder), asset, horizon)
 
 
 def predicted_vs_realized(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,4 +64,4 @@ def view_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_drilldowns(spark: SparkSession, folder: str) -> DataFrame:
-    return views.view_drilldowns(tables.views(spark, folder), store_rows(spark, folder), tables.forecasts(spark, folder))
+    return views.view_drilldowns(tables.views(spark, folder), labeled_bars(spark, folder), tables.forecasts(spark, folder))

@@ -7,32 +7,37 @@ from pyspark.sql import functions as F
 
 from volspark import tables
 from volspark.operators import evaluation, splits
-from volspark.plans.store import model_inputs, store_rows
+from volspark.plans.features import labeled_bars
+from volspark.plans.store import model_inputs, read_feature_store
 from volspark.session import materialize
 
 KEYS = ["crypto_name", "date"]
 
 
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and label of every store row, saved once for the jobs that read them twice."""
+    return materialize(labeled_bars(spark, folder).select(*KEYS, splits.TARGET))
+
+
 def chronological_split(spark: SparkSession, folder: str, test_size: float = splits.DEFAULT_TEST_SIZE) -> DataFrame:
-    return splits.chronological_split(store_rows(spark, folder), test_size).select(*KEYS, "position", "split")
+    return splits.chronological_split(labeled_bars(spark, folder).select(*KEYS), test_size)
 
 
 def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
-    n = store_rows(spark, folder).count()
+    n = labeled_bars(spark, folder).count()
     return splits.time_series_folds(spark, splits.train_rows(n))
 
 
 def quantile_label(spark: SparkSession, folder: str, q: float = splits.DEFAULT_QUANTILE) -> DataFrame:
-    store = materialize(store_rows(spark, folder))
-    return splits.quantile_label(store, q).select(*KEYS, splits.TARGET, "label_threshold", "high_volatility")
+    return splits.quantile_label(_labels(spark, folder), q)
 
 
 def approx_label_threshold(spark: SparkSession, folder: str, q: float = splits.DEFAULT_QUANTILE) -> DataFrame:
-    return splits.approx_label_threshold(store_rows(spark, folder), q)
+    return splits.approx_label_threshold(labeled_bars(spark, folder), q)
 
 
 def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return splits.chronological_split(store_rows(spark, folder)).filter(F.col("split") == "train")
+    return read_feature_store(spark, folder).filter(splits.in_training(labeled_bars(spark, folder)))
 
 
 def fit_standard_scale(train: DataFrame, numeric: list[str]) -> DataFrame:
@@ -61,18 +66,18 @@ def fit_one_hot(train: DataFrame, everything: DataFrame) -> DataFrame:
 
 
 def one_hot_asset(spark: SparkSession, folder: str) -> DataFrame:
-    split = splits.chronological_split(store_rows(spark, folder))
+    split = chronological_split(spark, folder)
     return fit_one_hot(split.filter(F.col("split") == "train"), split)
 
 
 def _alert_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    store = materialize(store_rows(spark, folder))
+    store = _labels(spark, folder)
     threshold = splits.exact_quantile(store, splits.TARGET, splits.DEFAULT_QUANTILE)
     return evaluation.alert_pairs(tables.forecasts(spark, folder), store, threshold)
 
 
 def forecast_error_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluation.forecast_error_metrics(tables.forecasts(spark, folder), store_rows(spark, folder))
+    return evaluation.forecast_error_metrics(tables.forecasts(spark, folder), labeled_bars(spark, folder))
 
 
 def alert_classification_metrics(spark: SparkSession, folder: str) -> DataFrame:

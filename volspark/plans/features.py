@@ -106,6 +106,15 @@ def rsi_14(spark: SparkSession, folder: str) -> DataFrame:
     return add_ema_rsi(panel).select(*KEYS, "rsi_14")
 
 
+def labeled_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature store's rows without the recursive indicators (EMA, MACD, RSI).
+
+    Plain window expressions only, so Spark computes just the columns that a query selects
+    and filters on the asset before any window.
+    """
+    return indicators.drop_unlabeled(indicators.window_features(clean_bars(spark, folder)))
+
+
 def labeled_features(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the feature store holds, before writing: labeled rows of asset_features."""
     return indicators.drop_unlabeled(asset_features(spark, folder))

@@ -67,7 +67,7 @@ def write_profile(spark: SparkSession, typed: DataFrame, out_dir: str) -> DataFr
         "correlation_matrix": profile.correlation_matrix(typed),
     }
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return spark.read.parquet(f"{out_dir}/report").select("section", "rank", "item", "value")
 
 

@@ -8,45 +8,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from volspark import tables
 from volspark.plans import features
+from volspark.publishing import content_key, publish, published
 from volspark.session import run_folder
 from volspark.sources import feature_store
 
 log = logging.getLogger(__name__)
 
 CATEGORICAL = "crypto_name"
+# Raised whenever indicators or cleaning rules change, so that stores written before are built anew.
+STORE_FORMAT = 1
 EXCLUDED_INPUTS = {"future_volatility_7d", "high_volatility", "label_threshold"}
 NON_INPUTS = {"date", "timestamp"}
 
 
-def write_store(spark: SparkSession, folder: str, store_path: str) -> DataFrame:
-    """Build the store from the folder's raw bars, write it to ``store_path`` and read it back.
+def build_feature_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the store from the folder's raw bars, in place of any earlier store of the folder, and read it back.
 
     Logs the row count and date range of the written store (one aggregate over
     the Parquet footers and the date column).
     """
-    feature_store.write_feature_store(features.labeled_features(spark, folder), store_path)
-    store = feature_store.read_feature_store(spark, store_path)
+    return _build(spark, folder, content_key(tables.raw_bars(spark, folder)))
+
+
+def _build(spark: SparkSession, folder: str, content: str) -> DataFrame:
+    path = run_folder(spark, "feature-store")
+    feature_store.write_feature_store(features.labeled_features(spark, folder), path)
+    publish(spark, _name(folder), path, content)
+    store = feature_store.read_feature_store(spark, path)
     summary = store.agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("start"), F.max("date").alias("end")).first()
-    log.info("feature store %s: %s rows, %s -> %s", store_path, summary["rows"], summary["start"], summary["end"])
+    log.info("feature store %s: %s rows, %s -> %s", path, summary["rows"], summary["start"], summary["end"])
     return store
 
 
-def build_feature_store(spark: SparkSession, folder: str) -> DataFrame:
-    """End-to-end feature build into a new folder under the shared checkpoint root."""
-    return write_store(spark, folder, run_folder(spark, "feature-store"))
+def _name(folder: str) -> str:
+    return f"feature-store {STORE_FORMAT}:{tables.table_path(folder, 'price_bars')}"
 
 
 def read_feature_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the store for this folder, then read it back in its own column order and types."""
-    path = run_folder(spark, "feature-store")
-    feature_store.write_feature_store(features.labeled_features(spark, folder), path)
-    return feature_store.read_feature_store(spark, path)
-
-
-def store_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The store's rows as a lazy plan (not written), for queries that only read the store."""
-    return features.labeled_features(spark, folder)
+    """The folder's written store in its own column order and types; built first if the raw bars are new or changed."""
+    content = content_key(tables.raw_bars(spark, folder))
+    path = published(spark, _name(folder), content)
+    return feature_store.read_feature_store(spark, path) if path else _build(spark, folder, content)
 
 
 def model_inputs(schema: T.StructType) -> list[tuple[str, str]]:
@@ -65,9 +69,10 @@ def model_inputs(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def model_feature_list(spark: SparkSession, folder: str) -> DataFrame:
-    schema = feature_store.store_schema()
+    """Inputs of the models, by the columns of the written store."""
+    schema = read_feature_store(spark, folder).schema
     return spark.createDataFrame(model_inputs(schema), "feature string, kind string")
 
 
 def asset_list(spark: SparkSession, folder: str) -> DataFrame:
-    return store_rows(spark, folder).select("crypto_name").distinct().orderBy("crypto_name")
+    return features.labeled_bars(spark, folder).select("crypto_name").distinct().orderBy("crypto_name")

@@ -1,15 +1,13 @@
 """Model jobs over the feature store: fits, searches, scoring, explanation and persistence.
 
-Fitted models are saved under the shared checkpoint root with a name derived
-from the input table and settings, so scoring jobs reuse a saved model instead
-of refitting it.
+Fit jobs always fit, save the model and publish it for the price table and settings that it was
+fitted with.  Scoring jobs take the published model if the table still has the same content,
+and fit one otherwise.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +17,23 @@ from volspark import tables
 from volspark.models import estimators, explain, tuning
 from volspark.models.preprocess import FEATURES, fit_preprocessor
 from volspark.operators import evaluation, splits
-from volspark.plans.store import model_inputs, store_rows
-from volspark.session import checkpoint_root, run_folder, materialize
+from volspark.plans.features import labeled_bars
+from volspark.plans.store import model_inputs, read_feature_store
+from volspark.publishing import content_key, publish, published
+from volspark.session import materialize, run_folder
 
 KEYS = ["crypto_name", "date"]
-# Bumped when the saved pipeline layout changes, so older saved models are not reused.
-MODEL_FORMAT = 2
 
 
-def _fingerprint(folder: str, extra: dict) -> str:
-    path = tables.table_path(folder, "price_bars")
-    try:
-        st = os.stat(path)
-        stamp = [os.path.abspath(path), st.st_size, int(st.st_mtime)]
-    except OSError:
-        stamp = [path]
-    key = [stamp, extra, MODEL_FORMAT]
-    return hashlib.sha1(json.dumps(key, sort_keys=True, default=str).encode()).hexdigest()[:16]
+def split_store(spark: SparkSession, folder: str, test_size: float = splits.DEFAULT_TEST_SIZE) -> DataFrame:
+    """Store rows with ``split``: 'train' for the earliest, 'test' for the rest."""
+    early = splits.in_training(labeled_bars(spark, folder), test_size)
+    return read_feature_store(spark, folder).withColumn("split", F.when(early, "train").otherwise("test"))
 
 
-def split_store(spark: SparkSession, folder: str, test_size: float = splits.DEFAULT_TEST_SIZE) -> DataFrame:
-    """Store rows with positions and the train/test split, checkpointed once."""
-    return splits.chronological_split(store_rows(spark, folder), test_size)
+def ordered_store(spark: SparkSession, folder: str, test_size: float = splits.DEFAULT_TEST_SIZE) -> DataFrame:
+    """As ``split_store``, with the ``position`` of each row that time-ordered folds need."""
+    return splits.chronological_split(read_feature_store(spark, folder), test_size)
 
 
 def numeric_inputs(df: DataFrame) -> list[str]:
@@ -51,30 +44,52 @@ def input_names(df: DataFrame) -> list[str]:
     return [n for n, _ in model_inputs(df.schema)]
 
 
-def _saved_or_fit(spark: SparkSession, folder: str, name: str, settings: dict, fit) -> PipelineModel:
-    path = f"{checkpoint_root(spark)}/volspark/models/{name}-{_fingerprint(folder, settings)}"
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        model = fit()
-        model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+def save_model(model: PipelineModel, inputs: list[str], path: str) -> None:
+    """Save a fitted pipeline and the names of its inputs below the new folder ``path``."""
+    model.save(f"{path}/model")
+    spark = SparkSession.active()
+    spark.createDataFrame([(i, name) for i, name in enumerate(inputs)], "place int, feature string").coalesce(
+        1).write.json(f"{path}/inputs")
 
 
-def regressor(spark: SparkSession, folder: str, family: str = estimators.HIST_GBT) -> PipelineModel:
-    settings = estimators.REFERENCE_SETTINGS[family]
-    split = split_store(spark, folder)
+def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:
+    """A saved pipeline, bound to the session ``spark``, and the names of its inputs in their order."""
+    rows = spark.read.schema("place int, feature string").json(f"{path}/inputs").orderBy("place").collect()
+    return PipelineModel.read().session(spark).load(f"{path}/model"), [r["feature"] for r in rows]
+
+
+def _model_name(folder: str, family: str) -> str:
+    settings = json.dumps(estimators.REFERENCE_SETTINGS[family], sort_keys=True)
+    return f"{family}:{settings}:{tables.table_path(folder, 'price_bars')}"
+
 
-    def fit():
-        train = split.filter(F.col("split") == "train")
-        return estimators.fit_regressor(train, numeric_inputs(split), settings)
+def _publish_model(spark: SparkSession, folder: str, family: str, content: str, model: PipelineModel,
+                   inputs: list[str]) -> PipelineModel:
+    path = run_folder(spark, f"model-{family}")
+    save_model(model, inputs, path)
+    publish(spark, _model_name(folder, family), path, content)
+    return load_model(spark, path)[0]
 
-    return _saved_or_fit(spark, folder, family, settings, fit)
+
+def fit_published_regressor(spark: SparkSession, folder: str, family: str, split: DataFrame) -> PipelineModel:
+    """Fit a regressor with its fixed settings on the training rows of ``split``, save and publish it."""
+    content = content_key(tables.raw_bars(spark, folder))
+    train = split.filter(F.col("split") == "train")
+    model = estimators.fit_regressor(train, numeric_inputs(split), estimators.REFERENCE_SETTINGS[family])
+    return _publish_model(spark, folder, family, content, model, input_names(split))
+
+
+def regressor(spark: SparkSession, folder: str, family: str = estimators.HIST_GBT) -> PipelineModel:
+    """The published regressor of the folder's price table, fitted first if the table is new or changed."""
+    path = published(spark, _model_name(folder, family), content_key(tables.raw_bars(spark, folder)))
+    if path:
+        return load_model(spark, path)[0]
+    return fit_published_regressor(spark, folder, family, split_store(spark, folder))
 
 
 def _regression_fit_report(spark: SparkSession, folder: str, family: str) -> DataFrame:
     split = split_store(spark, folder)
-    model = regressor(spark, folder, family)
+    model = fit_published_regressor(spark, folder, family, split)
     test = split.filter(F.col("split") == "test")
     pred = estimators.predict(model, test, [estimators.TARGET])
     scores = evaluation.regression_scores(pred, "prediction", estimators.TARGET).first()
@@ -95,23 +110,16 @@ def subsampled_gbt_regressor_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def labeled_split(spark: SparkSession, folder: str, q: float = splits.DEFAULT_QUANTILE,
                   test_size: float = splits.DEFAULT_TEST_SIZE) -> DataFrame:
-    split = split_store(spark, folder, test_size)
-    return splits.quantile_label(split, q)
-
-
-def classifier(spark: SparkSession, folder: str, params: dict | None = None) -> PipelineModel:
-    settings = params or estimators.REFERENCE_SETTINGS[estimators.CLASSIFIER]
-    labeled = labeled_split(spark, folder)
-
-    def fit():
-        return estimators.fit_classifier(labeled.filter(F.col("split") == "train"), numeric_inputs(labeled), settings)
-
-    return _saved_or_fit(spark, folder, estimators.CLASSIFIER, settings, fit)
+    return splits.quantile_label(ordered_store(spark, folder, test_size), q)
 
 
 def gbt_classifier_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, save and publish the high-volatility classifier; its scores on the test rows."""
+    family, content = estimators.CLASSIFIER, content_key(tables.raw_bars(spark, folder))
     labeled = labeled_split(spark, folder)
-    model = classifier(spark, folder)
+    model = estimators.fit_classifier(labeled.filter(F.col("split") == "train"), numeric_inputs(labeled),
+                                      estimators.REFERENCE_SETTINGS[family])
+    model = _publish_model(spark, folder, family, content, model, input_names(labeled))
     test = labeled.filter(F.col("split") == "test")
     pred = estimators.predict(model, test, [estimators.CLASS_LABEL])
     counts = evaluation.confusion_counts(pred, F.col(estimators.CLASS_LABEL), F.col("prediction").cast("int"))
@@ -129,51 +137,53 @@ def feature_preprocessor(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     model = regressor(spark, folder)
-    return estimators.predict(model, store_rows(spark, folder), KEYS).withColumnRenamed(
+    return estimators.predict(model, read_feature_store(spark, folder), KEYS).withColumnRenamed(
         "prediction", "predicted_volatility")
 
 
 def score_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Each asset's latest store row, scored; the snapshot is cached for repeated dashboard reads."""
-    store = store_rows(spark, folder)
+    """Each asset's latest store row, scored; saved, so that repeated dashboard reads do not score again."""
+    store = read_feature_store(spark, folder)
     latest = store.groupBy("crypto_name").agg(F.max("date").alias("date"))
-    rows = store.join(latest, KEYS, "left_semi")
-    model = regressor(spark, folder)
-    scored = model.transform(rows).select(*KEYS, "market_cap", F.col("prediction").alias("predicted_volatility"))
-    return scored.cache()
+    scored = regressor(spark, folder).transform(store.join(latest, KEYS, "left_semi"))
+    return materialize(scored.select(*KEYS, "market_cap", F.col("prediction").alias("predicted_volatility")))
 
 
-def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the fitted regressor (twice, the second save replacing the first), reload it, score the test rows with both."""
-    model = regressor(spark, folder)
-    path = run_folder(spark, "model")
-    model.write().overwrite().save(path)
-    model.write().overwrite().save(path)
-    test = materialize(split_store(spark, folder).filter(F.col("split") == "test"))
+def scores_after_reload(model: PipelineModel, inputs: list[str], test: DataFrame, path: str) -> DataFrame:
+    """Predictions of a model before it is saved to ``path``, and after it is loaded in a new session."""
+    save_model(model, inputs, path)
+    reloaded, _ = load_model(test.sparkSession.newSession(), path)
     before = estimators.predict(model, test, KEYS).withColumnRenamed("prediction", "prediction_before")
-    reloaded = PipelineModel.load(path)
     after = estimators.predict(reloaded, test, KEYS).withColumnRenamed("prediction", "prediction_after")
     return before.join(after, KEYS)
 
 
+def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted regressor's test predictions before saving it and after loading it in a new session."""
+    split = split_store(spark, folder)
+    return scores_after_reload(regressor(spark, folder), input_names(split), split.filter(F.col("split") == "test"),
+                               run_folder(spark, "model"))
+
+
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
-    model = regressor(spark, folder)
+    """How much each input matters to the regressor on the test rows; also written as CSV."""
     split = split_store(spark, folder)
     test = split.filter(F.col("split") == "test")
-    return explain.permutation_importance(model, test, input_names(split))
+    found = materialize(explain.permutation_importance(regressor(spark, folder), test, input_names(split)))
+    write_importances(found, run_folder(spark, "importances"))
+    return found
 
 
 def write_importances(importances: DataFrame, path: str) -> None:
-    """feature,importance,std as one CSV with header, highest importance first (one row per input)."""
-    importances.orderBy(F.col("importance").desc()).coalesce(1).write.mode("overwrite").option(
-        "header", "true").csv(path)
+    """feature,importance,std as one CSV with header in the new folder ``path``, highest importance first (one row per input)."""
+    importances.orderBy(F.col("importance").desc()).coalesce(1).write.option("header", "true").csv(path)
 
 
 def random_search_regressor(spark: SparkSession, folder: str, families: dict | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Tune both families by time-ordered random search; refit the winner, save it and the leaderboard."""
     families = families or tuning.REGRESSOR_SPACES
-    split = split_store(spark, folder)
+    split = ordered_store(spark, folder)
     train = materialize(split.filter(F.col("split") == "train"))
     m = train.count()
     numeric = numeric_inputs(split)
@@ -187,11 +197,11 @@ def random_search_regressor(spark: SparkSession, folder: str, families: dict | N
     winner = min(range(len(board)), key=lambda i: (board[i]["cv_rmse"], i))
     out_dir = out_dir or run_folder(spark, "regressor-search")
     final = estimators.fit_regressor(train, numeric, board[winner]["_params"])
-    final.write().overwrite().save(f"{out_dir}/model")
+    save_model(final, input_names(split), out_dir)
     rows = [(b["model"], b["cv_rmse"], b["cv_neg_rmse"], b["best_params"], i == winner) for i, b in enumerate(board)]
     result = spark.createDataFrame(rows, "model string, cv_rmse double, cv_neg_rmse double, "
                                          "best_params map<string,string>, is_best boolean")
-    result.coalesce(1).write.mode("overwrite").json(f"{out_dir}/leaderboard")
+    result.coalesce(1).write.json(f"{out_dir}/leaderboard")
     return result
 
 
@@ -206,7 +216,7 @@ def random_search_classifier(spark: SparkSession, folder: str, space: dict | Non
     best = max(records, key=lambda r: (r["score"], -r["draw"]))
     out_dir = out_dir or run_folder(spark, "classifier-search")
     final = estimators.fit_classifier(train, numeric, best["params"])
-    final.write().overwrite().save(f"{out_dir}/model")
+    save_model(final, input_names(labeled), out_dir)
     return spark.createDataFrame([(tuning.params_text(best["params"]), best["score"], len(records))],
                                  "best_params map<string,string>, cv_balanced_accuracy double, draws bigint")
 
@@ -216,7 +226,7 @@ def train_volatility_regressor(spark: SparkSession, folder: str, families: dict
     """Split by time, tune both families, refit the winner, evaluate on hold-out; save model, metrics, importances."""
     out_dir = out_dir or run_folder(spark, "regressor-training")
     board = random_search_regressor(spark, folder, families, out_dir).collect()
-    model = PipelineModel.load(f"{out_dir}/model")
+    model = load_model(spark, out_dir)[0]
     split = split_store(spark, folder)
     test = split.filter(F.col("split") == "test")
     scores = evaluation.regression_scores(estimators.predict(model, test, [estimators.TARGET]), "prediction",
@@ -229,7 +239,7 @@ def train_volatility_regressor(spark: SparkSession, folder: str, families: dict
         "rmse double, mae double, r2 double, cv_rmse double, cv_neg_rmse double, best_model string, "
         "best_params map<string,string>, leaderboard array<struct<model:string,cv_neg_rmse:double,"
         "cv_rmse:double,best_params:map<string,string>>>")
-    result.coalesce(1).write.mode("overwrite").json(f"{out_dir}/metrics")
+    result.coalesce(1).write.json(f"{out_dir}/metrics")
     write_importances(explain.permutation_importance(model, test, input_names(split)), f"{out_dir}/importances")
     return result
 
@@ -250,7 +260,7 @@ def train_high_vol_classifier(spark: SparkSession, folder: str, q: float = split
                                    tuning.score_classifier_draw)
     best = max(records, key=lambda r: (r["score"], -r["draw"]))
     model = estimators.fit_classifier(train, numeric, best["params"])
-    model.write().overwrite().save(f"{out_dir}/model")
+    save_model(model, input_names(labeled), out_dir)
     pred = estimators.predict(model, test, [estimators.CLASS_LABEL])
     s = evaluation.classification_scores(
         evaluation.confusion_counts(pred, F.col(estimators.CLASS_LABEL), F.col("prediction").cast("int"))).first()
@@ -262,5 +272,5 @@ def train_high_vol_classifier(spark: SparkSession, folder: str, q: float = split
         "label_threshold double, cv_balanced_accuracy double, best_params map<string,string>, accuracy double, "
         "balanced_accuracy double, precision double, recall double, f1 double, confusion_matrix array<array<bigint>>, "
         "support_n bigint, positive_rate double, baseline_accuracy_majority double")
-    result.coalesce(1).write.mode("overwrite").json(f"{out_dir}/metrics")
+    result.coalesce(1).write.json(f"{out_dir}/metrics")
     return result

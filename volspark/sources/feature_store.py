@@ -1,8 +1,7 @@
 """The Parquet feature store: one row per labeled (asset, date), partitioned by year.
 
-Writing replaces any earlier store at the path.  Files are committed at job end
-(Hadoop committer v1), so a run that stops midway leaves no partial store
-behind once rerun.  Reading restores the store's own column order and types:
+Every store has a folder of its own (``volspark.publishing`` tells which is current).  Each
+file holds a range of dates and assets, so filters on either skip files.  Reading restores the store's own column order and types:
 the ``year`` partition column returns in its place as bigint, not last as int.
 """
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from volspark.operators.indicators import INTEGER_FEATURES, STORE_COLUMNS
+from volspark.session import materialize
 
 PARTITION_COLUMN = "year"
 
@@ -35,14 +35,13 @@ def store_schema() -> T.StructType:
 
 
 def write_feature_store(features: DataFrame, path: str) -> None:
-    """Overwrite the store at ``path`` with ``features``, partitioned by year."""
-    (
-        features.select(*STORE_COLUMNS)
-        .write.mode("overwrite")
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    """Write ``features`` to the new folder ``path``: sorted by date and asset, partitioned by year.
+
+    The rows are saved before they are sorted, as Spark reads them twice to find even ranges.
+    """
+    order = [PARTITION_COLUMN, "date", "crypto_name"]
+    rows = materialize(features.select(*STORE_COLUMNS))
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_feature_store(spark: SparkSession, path: str) -> DataFrame:

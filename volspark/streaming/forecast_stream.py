@@ -3,7 +3,7 @@
 A streaming aggregation keeps, per asset, the maximum of (as_of_date,
 scored_at, forecast_id, ...) in the checkpointed state store, so a late row
 with an older date or scoring time never replaces a newer one.  Updated assets
-are written to a bucketed snapshot table each micro-batch.
+are put into the snapshot table each micro-batch.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from volspark.functions.parsing import finite_or_null
-from volspark.streaming.buckets import BUCKET, DEFAULT_BUCKETS, bucket_of, overwrite_buckets, read_buckets
+from volspark.session import materialize
+from volspark.streaming import asset_tables
 
 FORECAST_SCHEMA = T.StructType([
     T.StructField("forecast_id", T.LongType()), T.StructField("run_date", T.DateType()),
@@ -25,35 +26,25 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("crypto_name", T.StringType()), T.StructField("as_of_date", T.DateType()),
     T.StructField("scored_at", T.TimestampType()), T.StructField("forecast_id", T.LongType()),
     T.StructField("predicted_volatility", T.DoubleType()), T.StructField("market_cap", T.DoubleType()),
-    T.StructField(BUCKET, T.IntegerType()),
 ])
 
 
 def start_forecast_stream(spark: SparkSession, landing: str, snapshot_path: str, checkpoint: str,
-                          files_per_batch: int = 1, buckets: int = DEFAULT_BUCKETS):
+                          files_per_batch: int = 1000):
     source = spark.readStream.schema(FORECAST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     latest = source.groupBy("crypto_name").agg(F.max(F.struct(
         "as_of_date", "scored_at", "forecast_id", "predicted_volatility", "market_cap")).alias("b"))
-    cols = SNAPSHOT_SCHEMA.fieldNames()
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        upd = batch.select("crypto_name", "b.as_of_date", "b.scored_at", "b.forecast_id",
-                           "b.predicted_volatility", "b.market_cap")
-        upd = upd.withColumn(BUCKET, bucket_of(F.col("crypto_name"), buckets))
-        touched = upd.select(BUCKET).distinct()
-        old = read_buckets(spark, snapshot_path, SNAPSHOT_SCHEMA, touched)
-        both = old.unionByName(upd.select(*cols))
-        best = both.groupBy("crypto_name", BUCKET).agg(F.max(F.struct(
-            "as_of_date", "scored_at", "forecast_id", "predicted_volatility", "market_cap")).alias("b"))
-        overwrite_buckets(best.select("crypto_name", "b.as_of_date", "b.scored_at", "b.forecast_id",
-                                      "b.predicted_volatility", "b.market_cap", BUCKET).select(*cols), snapshot_path)
+        rows = materialize(batch.select("crypto_name", "b.*").select(*SNAPSHOT_SCHEMA.fieldNames()))
+        asset_tables.put(rows, rows.select("crypto_name"), snapshot_path)
 
     return (latest.writeStream.outputMode("update").foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    s = spark.read.parquet(snapshot_path)
+    s = asset_tables.current(spark, snapshot_path, SNAPSHOT_SCHEMA)
     pv = F.col("predicted_volatility")
     return s.select("crypto_name", "as_of_date", "forecast_id", F.when(~F.isnan(pv), pv).alias("predicted_volatility"),
                     finite_or_null(F.col("market_cap")).alias("market_cap"))
