@@ -11,6 +11,7 @@ aggregation before its shuffle.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,15 +68,15 @@ def mean_volatility_ranking(typed: DataFrame) -> DataFrame:
     """Top five names by the mean of full 7-row deviations of simple returns (close forward-filled)."""
     seq = previous_values(typed.select("crypto_name", "date", INGEST_ORDER, "close"),
                           "crypto_name", "date", INGEST_ORDER, "close", k=7, forward_fill=True)
-    closes = F.concat(F.col("_prev"), F.array(F.col("_cur")))
-    returns = F.transform(
-        F.sequence(F.lit(1), F.lit(7)),
-        lambda i: F.try_divide(F.element_at(closes, i + 1), F.element_at(closes, i)) - F.lit(1.0),
-    )
-    finite = F.forall(returns, lambda r: r.isNotNull() & ~F.isnan(r) & (F.abs(r) != F.lit(float("inf"))))
-    mean_r = F.aggregate(returns, F.lit(0.0), lambda acc, r: acc + r) / F.lit(7.0)
-    ss = F.aggregate(returns, F.lit(0.0), lambda acc, r: acc + (r - mean_r) * (r - mean_r))
-    vol = F.when((F.size(closes) == 8) & finite, F.sqrt(ss / F.lit(6.0)))
+    # One column per close and per return keeps the arithmetic in generated code.
+    seq = seq.select("crypto_name", *[F.get("_prev", F.lit(i)).alias(f"c{i}") for i in range(7)],
+                     F.col("_cur").alias("c7"), (F.size("_prev") == 7).alias("full"))
+    seq = seq.select("crypto_name", "full", *[
+        (F.try_divide(f"c{i + 1}", f"c{i}") - F.lit(1.0)).alias(f"r{i}") for i in range(7)])
+    returns = [F.col(f"r{i}") for i in range(7)]
+    seq = seq.withColumn("mean_r", reduce(Column.__add__, returns) / F.lit(7.0))
+    ss = reduce(Column.__add__, [(r - F.col("mean_r")) * (r - F.col("mean_r")) for r in returns])
+    vol = F.when(reduce(Column.__and__, map(is_finite, returns), F.col("full")), F.sqrt(ss / F.lit(6.0)))
     per_asset = seq.select("crypto_name", vol.alias("v")).groupBy("crypto_name").agg(F.avg("v").alias("mean_vol"))
     ranked = _rank_top(per_asset, [F.col("mean_vol").desc_nulls_last(), F.col("crypto_name").asc()], TOP_N)
     return ranked.select("rank", "crypto_name", "mean_vol")

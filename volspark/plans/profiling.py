@@ -13,6 +13,11 @@ def _typed(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.typed_raw_bars(tables.raw_bars(spark, folder))
 
 
+def _returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log return, saved: histogram and density read them for their range and again for the result."""
+    return materialize(profile.log_returns_by_name(_typed(spark, folder)))
+
+
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profile.dataset_summary(_typed(spark, folder))
 
@@ -34,11 +39,11 @@ def top_cap_price_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def return_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.return_histogram(spark, profile.log_returns_by_name(_typed(spark, folder)))
+    return profile.return_histogram(spark, _returns(spark, folder))
 
 
 def return_density(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.return_density(spark, profile.log_returns_by_name(_typed(spark, folder)))
+    return profile.return_density(spark, _returns(spark, folder))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
