@@ -26,6 +26,16 @@ def test_questions_and_variants(spark):
     assert len(found) == len(texts) and not any(found[i] for i in range(8, len(texts)))
 
 
+def test_questions_that_repeat(spark):
+    """Asked twice with different values, and a question that repeats its own phrase with other values."""
+    phrase = "the baker sells {} loaves of fresh bread to the old man on market day"
+    repeating = f"Early {phrase.format(5)}, and later {phrase.format(7)}."
+    asked_twice = f"{QUESTION} Next task. {QUESTION.replace('Alice', 'Boris').replace('12', '40')}"
+    benchmark = spark.createDataFrame([(1, QUESTION), (2, repeating)], "item_id int, text string")
+    found = find_questions(documents(spark, [asked_twice, repeating]), benchmark)
+    assert sorted((r.doc_id, r.leaked_items) for r in found.collect()) == [(0, [1]), (1, [2])]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     assert [r.leaked_items for r in find_questions(documents(spark, [QUESTION]), benchmark).collect()] == [[]]

@@ -4,8 +4,10 @@ Texts are brought into templates: a word with digits, a unit of measure and a ca
 word inside a sentence become typed placeholders, every other word counts in lower case
 without punctuation.  Windows of template words are hash-joined with the benchmark's.  A
 question is found where as many of its windows match as a run of ``min_run`` words has (or
-all of a shorter question's), and where its slots are filled consistently: throughout the
-match, one value stands for one value of the question.
+all of a shorter question's), and where its slots are filled consistently: throughout an
+occurrence, one value stands for one value of the question.  Windows at the same distance from
+their places in the question are one occurrence, so a text may ask a question many times, each
+time with other values.
 
 A bitmap of fixed size, set from all the benchmark's windows, goes to every task and drops
 nearly all other windows before the join; the benchmark itself may have any size.
@@ -117,17 +119,21 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_r
     rows = packed(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
     matches = (
         rows.select("id", "version", F.explode(_windows(window, _bitmap(questions))("text")).alias("w"))
-        .select("id", "version", F.col("w.key").alias("key"), F.col("w.slots").alias("given"))
+        .select("id", "version", "w.at", F.col("w.key").alias("key"), F.col("w.slots").alias("given"))
         .join(questions, "key")
-        .groupBy("id", "version", "item")
-        .agg(F.size(F.collect_set("place")).alias("matched"),
+        .groupBy("id", "version", "item", (F.col("at") - F.col("place")).alias("distance"))
+        .agg(F.collect_set("place").alias("places"),
              F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "given")))).alias("slots"))
     )
     filled = F.size("slots")
     consistent = (F.size(F.array_distinct("slots.asked")) == filled) & (
         F.size(F.array_distinct("slots.given")) == filled)
+    matched = (
+        matches.filter(consistent).select("id", "version", "item", F.explode("places").alias("place"))
+        .groupBy("id", "version", "item").agg(F.countDistinct("place").alias("matched"))
+    )
     leaked = (
-        matches.join(needed, "item").filter((F.col("matched") >= F.col("needed")) & consistent)
+        matched.join(needed, "item").filter(F.col("matched") >= F.col("needed"))
         .groupBy(F.col("id").alias("of_id"), F.col("version").alias("of_version"))
         .agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
