@@ -36,6 +36,15 @@ def test_questions_that_repeat(spark):
     assert sorted((r.doc_id, r.leaked_items) for r in found.collect()) == [(0, [1]), (1, [2])]
 
 
+def test_capitals_that_tell_nothing(spark):
+    """Upper, lower and title case; with other numbers, but not with one number for two."""
+    texts = [QUESTION.upper(), QUESTION.lower(), QUESTION.title(), QUESTION.upper().replace("12", "40"),
+             QUESTION.upper().replace("12 BASKETS OF", "40 BASKETS OF"), CLEAN.upper()]
+    benchmark = spark.createDataFrame([(1, QUESTION), (2, OTHER)], "item_id int, text string")
+    found = {r.doc_id: r.leaked_items for r in find_questions(documents(spark, texts), benchmark).collect()}
+    assert found == {0: [1], 1: [1], 2: [1], 3: [1], 4: [], 5: []}
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     assert [r.leaked_items for r in find_questions(documents(spark, [QUESTION]), benchmark).collect()] == [[]]

@@ -2,7 +2,9 @@
 
 Texts are brought into templates: a word with digits, a unit of measure and a capitalised
 word inside a sentence become typed placeholders, every other word counts in lower case
-without punctuation.  Windows of template words are hash-joined with the benchmark's.  A
+without punctuation.  A second template keeps names as words, so that questions are also found
+in texts whose capitals tell nothing, such as headlines or texts all in upper or lower case.
+Windows of template words are hash-joined with the benchmark's.  A
 question is found where as many of its windows match as a run of ``min_run`` words has (or
 all of a shorter question's), and where its slots are filled consistently: throughout an
 occurrence, one value stands for one value of the question.  Windows at the same distance from
@@ -40,8 +42,12 @@ NUMBER, UNIT, NAME = (np.uint64(i) for i in (1, 2, 3))
 BITMAP_BITS = 24
 
 
-def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template word and own value of each word (as hashes), whether it is a slot, and the texts' offsets."""
+def templates(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """Both templates, the words' own values, and the texts' offsets.
+
+    A template is the hash of each template word, and whether the word fills a slot.  The first
+    has slots for names, the second has not.
+    """
     codes, vocabulary, offsets = split_words(texts)
     plain = pc.utf8_lower(pc.utf8_trim(vocabulary, PUNCTUATION))
     value = np.array([xxhash.xxh64_intdigest(x) for x in plain.to_pylist()], np.uint64)
@@ -57,7 +63,8 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     opening[1:] = last[codes]
     opening[offsets] = True
     name = capital[codes] & ~opening[:-1] & ~slot
-    return np.where(name, NAME, fixed[codes]), value[codes], slot | name, offsets
+    plain_names = fixed[codes]
+    return [(np.where(name, NAME, plain_names), slot | name), (plain_names, slot)], value[codes], offsets
 
 
 _WINDOWS = ArrayType(StructType([
@@ -71,22 +78,24 @@ def _windows(size: int, bitmap: np.ndarray | None = None):
     def windows(texts: pa.Array) -> pa.Array:
         out = []
         for part in text_slices(texts):
-            words, values, slot, offsets = template(part)
-            starts = inside(offsets, size)
-            keys = window_hashes(words, size)[starts]
-            if bitmap is not None:
-                bits = keys >> np.uint64(64 - BITMAP_BITS)
-                hit = (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
-                starts, keys = starts[hit], keys[hit]
-            filled = np.concatenate([[0], np.cumsum(slot)])
-            telling = 2 * (filled[starts + size] - filled[starts]) <= size
+            (named, plain), values, offsets = templates(part)
             found: list[list[dict]] = [[] for _ in range(len(part))]
-            starts, keys = starts[telling], keys[telling].view(np.int64)
-            owners = np.searchsorted(offsets, starts, side="right") - 1
-            for owner, start, key in zip(owners.tolist(), starts.tolist(), keys.tolist()):
-                own = slice(start, start + size)
-                found[owner].append({"at": start - int(offsets[owner]), "key": key,
-                                     "slots": values[own][slot[own]].view(np.int64)})
+            inner = inside(offsets, size)
+            named_keys, plain_keys = (window_hashes(words, size)[inner] for words, _ in (named, plain))
+            differ = named_keys != plain_keys
+            for starts, keys, slot in ((inner, named_keys, named[1]), (inner[differ], plain_keys[differ], plain[1])):
+                if bitmap is not None:
+                    bits = keys >> np.uint64(64 - BITMAP_BITS)
+                    hit = (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
+                    starts, keys = starts[hit], keys[hit]
+                filled = np.concatenate([[0], np.cumsum(slot)])
+                telling = 2 * (filled[starts + size] - filled[starts]) <= size
+                starts, keys = starts[telling], keys[telling].view(np.int64)
+                owners = np.searchsorted(offsets, starts, side="right") - 1
+                for owner, start, key in zip(owners.tolist(), starts.tolist(), keys.tolist()):
+                    own = slice(start, start + size)
+                    found[owner].append({"at": start - int(offsets[owner]), "key": key,
+                                         "slots": values[own][slot[own]].view(np.int64)})
             out += found
         return pa.array(out, pa.list_(pa.struct(
             [("at", pa.int32()), ("key", pa.int64()), ("slots", pa.list_(pa.int64()))])))
