@@ -138,6 +138,27 @@ def forecast_for_date(forecasts: DataFrame) -> DataFrame:
                        F.col("b.model_name").alias("model_name"))
 
 
+def alert_episodes(forecasts: DataFrame, labels: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Unbroken runs of an asset's forecasts at or above ``threshold``, and how many the market confirmed.
+
+    A lower or missing prediction ends a run, a week without a forecast does not.  The
+    forecasts below the threshold so far number the runs.  ``labels`` has the realized
+    ``future_volatility_7d`` per (crypto_name, date), and only forecasts in a run look it up.
+    """
+    in_time = Window.partitionBy("crypto_name").orderBy("date")
+    high = F.coalesce(F.col("predicted_volatility") >= F.lit(threshold), F.lit(False))
+    runs = forecast_for_date(forecasts).select(
+        "crypto_name", "date", "predicted_volatility", high.alias("high"),
+        F.count_if(~high).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"),
+        F.lead("date").over(in_time).isNull().alias("latest")).filter("high")
+    labels = labels.select("crypto_name", "date", "future_volatility_7d", F.lit(True).alias("known"))
+    return runs.join(labels, ["crypto_name", "date"], "left").groupBy("crypto_name", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("forecasts"),
+        F.max("predicted_volatility").alias("peak_prediction"), F.bool_or("latest").alias("ongoing"),
+        F.count("known").alias("realized"),
+        F.count_if(F.col("future_volatility_7d") >= F.lit(threshold)).alias("confirmed")).drop("run")
+
+
 def asset_history(store: DataFrame, forecasts: DataFrame, asset: str = DEFAULT_ASSET,
                   horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """One asset's latest ``horizon`` store rows (clamped to 60..365) with stored forecast and label."""

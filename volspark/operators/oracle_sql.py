@@ -508,6 +508,61 @@ SELECT v.view_id, h.date, h.close, h.predicted_volatility, h.future_volatility_7
 FROM v JOIN history h ON h.crypto_name = v.asset AND h.age <= v.horizon
 """
 
+RAW_BAR_AUDIT_SQL = f"""
+WITH {_INTERPOLATED},
+first_rows AS (SELECT * FROM kept WHERE date IS NOT NULL),
+copies AS (SELECT c.crypto_name, c.date, c.row_id <> f.row_id AS repeated,
+                  {" OR ".join(f"c.{v} IS DISTINCT FROM f.{v}" for v in _VALUES)} AS differs
+           FROM coerced c LEFT JOIN first_rows f ON f.crypto_name = c.crypto_name AND f.date = c.date),
+rows_by_asset AS (SELECT crypto_name, count(*) AS raw_rows, count(*) FILTER (WHERE date IS NULL) AS undated_rows,
+                         count(*) FILTER (WHERE date IS NOT NULL AND repeated) AS repeated_rows,
+                         count(*) FILTER (WHERE date IS NOT NULL AND repeated AND differs) AS conflicting_rows
+                  FROM copies GROUP BY crypto_name),
+clean AS (SELECT f.crypto_name, f.date,
+                 {" + ".join(f"CAST(k.{v} IS NULL AND f.{v} IS NOT NULL AS INT)" for v in _VALUES)} AS filled,
+                 {" + ".join(f"CAST(f.{v} IS NULL AS INT)" for v in _VALUES)} AS unfilled
+          FROM filled f JOIN first_rows k ON f.crypto_name = k.crypto_name AND f.date = k.date)
+SELECT r.crypto_name, r.raw_rows, r.undated_rows, r.repeated_rows, r.conflicting_rows, count(c.date) AS clean_rows,
+       CAST(coalesce(sum(c.filled), 0) AS BIGINT) AS filled_values,
+       CAST(coalesce(sum(c.unfilled), 0) AS BIGINT) AS unfilled_values,
+       min(c.date) AS first_date, max(c.date) AS last_date, max(c.date) - min(c.date) + 1 - count(c.date) AS missing_days
+FROM rows_by_asset r LEFT JOIN clean c USING (crypto_name)
+GROUP BY r.crypto_name, r.raw_rows, r.undated_rows, r.repeated_rows, r.conflicting_rows
+"""
+
+INPUT_DRIFT_REPORT_SQL = f"""{_STORE}, {_POSITIONED},
+parts AS (SELECT *, position < {_TRAIN_CUT} AS older FROM in_time_order),
+cells AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS v, older FROM parts" for c in NUMERIC_INPUTS)}),
+sizes AS (SELECT feature, count(v) FILTER (WHERE older) AS n, count(v) FILTER (WHERE NOT older) AS m,
+                 count(*) FILTER (WHERE older) AS all_n, count(*) FILTER (WHERE NOT older) AS all_m
+          FROM cells GROUP BY feature),
+steps AS (SELECT feature, v, sum(count(*) FILTER (WHERE older)) OVER upto AS a,
+                 sum(count(*) FILTER (WHERE NOT older)) OVER upto AS b
+          FROM cells WHERE v IS NOT NULL GROUP BY feature, v WINDOW upto AS (PARTITION BY feature ORDER BY v)),
+assets AS (SELECT crypto_name, count(*) FILTER (WHERE older) / (SELECT count(*) FROM parts WHERE older) AS a,
+                  count(*) FILTER (WHERE NOT older) / (SELECT count(*) FROM parts WHERE NOT older) AS b
+           FROM parts GROUP BY crypto_name)
+SELECT s.feature, 1 - n / all_n AS train_null_share, 1 - m / all_m AS test_null_share,
+       max(CASE WHEN n > 0 AND m > 0 THEN abs(a / n - b / m) END) AS distance
+FROM sizes s LEFT JOIN steps USING (feature) GROUP BY s.feature, n, m, all_n, all_m
+UNION ALL SELECT 'crypto_name', 0.0, 0.0, sum(abs(a - b)) / 2 FROM assets
+"""
+
+ALERT_EPISODES_SQL = f"""{_STORE},
+scored AS (SELECT crypto_name, as_of_date AS date, predicted_volatility AS p,
+                  coalesce(predicted_volatility >= 0.05 AND NOT isnan(predicted_volatility), false) AS high
+           FROM vol_forecasts
+           QUALIFY row_number() OVER (PARTITION BY crypto_name, as_of_date ORDER BY scored_at DESC, forecast_id DESC) = 1),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY crypto_name ORDER BY date)
+                       - row_number() OVER (PARTITION BY crypto_name, high ORDER BY date) AS run,
+                    date = max(date) OVER (PARTITION BY crypto_name) AS latest FROM scored)
+SELECT n.crypto_name, min(n.date) AS start_date, max(n.date) AS end_date, count(*) AS forecasts,
+       max(p) AS peak_prediction, bool_or(latest) AS ongoing, count(s.date) AS realized,
+       count(*) FILTER (WHERE s.future_volatility_7d >= 0.05) AS confirmed
+FROM numbered n LEFT JOIN store s ON s.crypto_name = n.crypto_name AND s.date = n.date
+WHERE n.high GROUP BY n.crypto_name, run
+"""
+
 TOP_CAP_PRICE_TRENDS_SQL = f"""
 WITH t AS (
   SELECT coalesce(crypto_name, 'nan') AS crypto_name, {_date('date')} AS d, row_id,
@@ -610,6 +665,9 @@ UNION ALL SELECT 'volatility', rank, crypto_name, format('{{:.4f}}', mean_vol) F
 """
 
 ORACLES = {
+    "raw_bar_audit": (RAW_BAR_AUDIT_SQL, ["crypto_name"]),
+    "input_drift_report": (INPUT_DRIFT_REPORT_SQL, ["feature"]),
+    "alert_episodes": (ALERT_EPISODES_SQL, ["crypto_name", "start_date"]),
     "mean_volatility_ranking": (MEAN_VOLATILITY_RANKING_SQL, ["rank"]),
     "return_histogram": (RETURN_HISTOGRAM_SQL, ["bin"]),
     "return_density": (RETURN_DENSITY_SQL, ["point"]),

@@ -30,6 +30,11 @@ def alert_breaches(spark: SparkSession, folder: str, threshold: float = monitor.
     return monitor.alert_breaches(latest_forecast_per_asset(spark, folder), threshold, focus_mode)
 
 
+def alert_episodes(spark: SparkSession, folder: str, threshold: float = monitor.DEFAULT_THRESHOLD) -> DataFrame:
+    """Every spell that an asset spent at high alert, and whether its volatility then was high."""
+    return monitor.alert_episodes(tables.forecasts(spark, folder), labeled_bars(spark, folder), threshold)
+
+
 def large_caps_focus(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.large_caps_focus(latest_forecast_per_asset(spark, folder))
 
