@@ -678,6 +678,7 @@ ORACLES = {
     "build_feature_store": (FEATURE_STORE_SQL, ["crypto_name", "date"]),
     "read_feature_store": (FEATURE_STORE_SQL, ["crypto_name", "date"]),
     "incremental_feature_store_upsert": (FEATURE_STORE_SQL, ["crypto_name", "date"]),
+    "stream_feature_store": (FEATURE_STORE_SQL, ["crypto_name", "date"]),
     "stream_clean_bars": (CLEAN_BARS_SQL, ["crypto_name", "date"]),
     "stream_latest_forecasts": (LATEST_FORECAST_PER_ASSET_SQL, ["crypto_name"]),
     "asset_history": (ASSET_HISTORY_SQL, ["date"]),
