@@ -30,3 +30,16 @@ def test_own_licences_ties_and_repeated_rows(spark):
     assert sorted((r.doc_id or 0, r.license, len(r.notices)) for r in found if r.doc_id) == [(1, "a", 0)] * 2
     assert [[tuple(x) for x in r.notices] for r in found if r.doc_id is None] == [[(1, "a")]]
     assert find_licenses(documents(spark, [])).count() == 0
+
+
+def test_full_texts_and_statements_by_name(spark):
+    apache = (LICENSE_TEXTS / "Apache-2.0.txt").read_text()
+    expected = {
+        apache: "Apache-2.0", apache[:apache.index("APPENDIX")]: "Apache-2.0",
+        (LICENSE_TEXTS / "GPL-3.0.txt").read_text(): "GPL-3.0", f"The MIT License (MIT)\n\n{MIT}": "MIT",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "// SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "This file is not licensed under the MIT License.": None,
+        "Released under the MITT License.": None}
+    found = {r.doc_id: r.license for r in find_licenses(documents(spark, list(expected))).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())

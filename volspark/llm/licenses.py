@@ -3,7 +3,9 @@
 Known licence texts and the texts to scan are brought into one canonical form: lower
 case, equivalent spellings made one, copyright lines left out, and only letters and
 digits kept.  Digests of whole canonical texts are then joined with the known ones, so
-a match means the same licence, word for word, in whatever layout.
+a match means the same licence, word for word, in whatever layout.  Known are full licence
+texts, with and without their title or appendix, the usual notices, and one-sentence
+statements of a licence by its name; the usual openings of such statements count as equal.
 
 Whole texts are the document itself and the blocks that it has: each line, and each
 paragraph of several lines, so a notice inside a document is found as well.  A licence
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from volspark.llm.frames import packed, unpacked
+from volspark.llm.license_names import license_names
 
 LICENSE_TEXTS = Path(__file__).parent / "license_texts"
 
@@ -44,6 +47,13 @@ _SPELLING = re.compile(r"\b(?:" + "|".join(SPELLINGS) + r")\b")
 _COPYRIGHT_LINE = re.compile(
     r"[\W_]*(?:(?:copyright|copr)\b.*(?:\(c\)|©|\d{4}|year|yyyy)|\(c\)|©|all rights reserved\W*$)")
 _NOT_WORD = re.compile(r"[\W_]+")
+_OPENING = re.compile(
+    r"(?:(?:this|the|these|all) (?:source |entire )?(?:work|software|project|program|package|library|module|file|code"
+    r"|document|documentation|repository|dataset|data|database|text|article|content|material|image|font|tool"
+    r"|application|app|plugin|site|website)s? (?:is|are) )?(?:free software )?(?:made )?"
+    r"(?:licensed|released|distributed|available|published|provided|covered)(?: to you)? (?:under|by) "
+    r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?")
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(line: str) -> str:
@@ -63,7 +73,10 @@ def digests(text: str) -> dict[bytes, int]:
 
     def note(first: int, block: list[str]) -> None:
         if block := [x for x in block if x]:
-            found.setdefault(xxhash.xxh3_128_digest(" ".join(block)), first)
+            text = " ".join(block)
+            if opening := _OPENING.match(text):
+                text = "licensed under " + text[opening.end():]
+            found.setdefault(xxhash.xxh3_128_digest(text), first)
 
     note(-1, words)
     start = 0
@@ -85,10 +98,25 @@ def _digests(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct([("digest", pa.binary()), ("line", pa.int32())])))
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """Licence and text of all that is known: full texts, notices, and statements by name."""
+    names, known = license_names(), []
+    for path in sorted(LICENSE_TEXTS.glob("*.txt")):
+        text = path.read_text()
+        terms, end, appendix = text.partition(_END_OF_TERMS)
+        forms = [text, terms, terms + end] if appendix else [text]
+        titles = ["", *(title for name in names.get(path.stem, ()) for title in (name, f"The {name}"))]
+        known += [(path.stem, f"{title}\n{form}") for form in forms
+                  for title in (titles if len(text) < 2000 else titles[:1])]
+    for license_id, own in names.items():
+        known.append((license_id, f"SPDX-License-Identifier: {license_id}"))
+        known += [(license_id, f"Licensed under {name}") for name in sorted(own)]
+    return known
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The licence texts that come with the library: ``license_id`` and ``text``."""
-    texts = [(path.stem, path.read_text()) for path in sorted(LICENSE_TEXTS.glob("*.txt"))]
-    return spark.createDataFrame(texts, "license_id string, text string")
+    """The licence texts that the library knows: ``license_id`` and ``text``."""
+    return spark.createDataFrame(known_texts(), "license_id string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None,
