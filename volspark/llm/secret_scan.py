@@ -1,7 +1,7 @@
 """Secrets in documents: long mixed tokens that a random forest takes for keys, not for noise.
 
-Every word with a run of 16 characters or more of a key's alphabet, digits among them, is a
-candidate.  The forest is trained on labelled findings and removes false positives by the
+Every run of 16 characters or more of a key's alphabet, digits among them, is a candidate; a
+word may have many, as in minified JSON.  Equals signs belong to a run only as padding at its end.  The forest is trained on labelled findings and removes false positives by the
 candidate's length, the transitions between kinds of characters, how much of it dictionary
 words cover, the document's path and the neighbouring words.  Everything runs as built-in
 functions and Spark's own forest, in one pass over the texts without a shuffle.
@@ -20,7 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
+_KEY, _END = "[A-Za-z0-9+/_-]", "(?![A-Za-z0-9+/_=-])"
+TOKEN = f"(?:{_KEY}{{16,}}(?:==?{_END})?|{_KEY}{{15}}==?{_END}|{_KEY}{{14}}=={_END})"
+#: The text from the end of the run before, and the run.
+_NEXT_TOKEN = rf"\G([\s\S]*?)({TOKEN})"
 #: Frequent words and word parts of names in code and prose, which random keys lack.
 DICTIONARY = (
     "tion ment able ing the and for with from this that not new old test data file name user "
@@ -34,7 +37,11 @@ FEATURES = ["length", "transitions", "digits", "upper", "distinct", "hexadecimal
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                path_col: str | None = "source") -> DataFrame:
-    """Candidates by row: ``doc_id``, ``word`` (its number in the text), ``value``, its two words ``before``, ``after``, ``path``."""
+    """Candidates by row: ``doc_id``, ``word`` (its number in the text), ``value``, the words ``before``, ``after``, ``path``.
+
+    Before a word's first run are two words and the word's beginning, before a later run the run
+    ahead of it and what joins them.  After a run is what joins it to the next, or the next word.
+    """
     path = F.col(f"`{path_col}`").cast("string") if path_col else F.lit("")
     rows = docs.select(
         F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(path, F.lit("")).alias("path"),
@@ -45,12 +52,18 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     long = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
                     lambda i: (F.length(at(i)) >= 16) & at(i).rlike("[0-9]") & at(i).rlike(TOKEN))
-    found = F.transform(long, lambda i: F.struct(
-        i.alias("word"), F.regexp_extract(at(i), TOKEN, 0).alias("value"),
-        F.concat_ws(" ", at(i - 2), at(i - 1), F.regexp_extract(at(i), f"^(.*?){TOKEN}", 1)).alias("before"),
-        at(i + 1).alias("after")))
-    return (rows.filter(F.col("words").isNotNull()).select("doc_id", "path", F.explode(found).alias("found"))
-            .select("doc_id", "found.*", "path").filter(F.col("value").rlike("[0-9]")))
+    words = rows.filter(F.col("words").isNotNull()).select("doc_id", "path", F.explode(F.transform(long, lambda i: F.struct(
+        i.alias("word"), at(i).alias("text"), F.concat_ws(" ", at(i - 2), at(i - 1), F.lit("")).alias("ahead"),
+        at(i + 1).alias("behind")))).alias("w")).select("doc_id", "path", "w.*")
+    runs = words.select("doc_id", "path", "word", "ahead", "behind",
+                        F.regexp_extract_all("text", F.lit(_NEXT_TOKEN), F.lit(1)).alias("gaps"),
+                        F.regexp_extract_all("text", F.lit(_NEXT_TOKEN), F.lit(2)).alias("runs"))
+    found = F.transform("runs", lambda run, j: F.struct(
+        run.alias("value"),
+        F.concat(F.when(j == 0, F.col("ahead")).otherwise(F.get("runs", j - 1)), F.get("gaps", j)).alias("before"),
+        F.coalesce(F.get("gaps", j + 1), F.col("behind")).alias("after")))
+    return (runs.select("doc_id", "word", "path", F.explode(found).alias("found"))
+            .select("doc_id", "word", "found.*", "path").filter(F.col("value").rlike("[0-9]")))
 
 
 def features(found: DataFrame) -> DataFrame:
