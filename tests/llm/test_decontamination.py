@@ -45,6 +45,13 @@ def test_capitals_that_tell_nothing(spark):
     assert found == {0: [1], 1: [1], 2: [1], 3: [1], 4: [], 5: []}
 
 
+def test_values_that_become_equal(spark):
+    question = "In the shop a boy buys 3 pens and 5 cups for his sister and then walks home with them."
+    benchmark = spark.createDataFrame([(1, question)], "item_id int, text string")
+    found = find_questions(documents(spark, [question.replace("3", "4").replace("5", "4")]), benchmark)
+    assert [r.leaked_items for r in found.collect()] == [[1]]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     assert [r.leaked_items for r in find_questions(documents(spark, [QUESTION]), benchmark).collect()] == [[]]

@@ -7,7 +7,7 @@ in texts whose capitals tell nothing, such as headlines or texts all in upper or
 Windows of template words are hash-joined with the benchmark's.  A
 question is found where as many of its windows match as a run of ``min_run`` words has (or
 all of a shorter question's), and where its slots are filled consistently: throughout an
-occurrence, one value stands for one value of the question.  Windows at the same distance from
+occurrence, each value of the question has one value, which several may share.  Windows at the same distance from
 their places in the question are one occurrence, so a text may ask a question many times, each
 time with other values.
 
@@ -134,9 +134,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_r
         .agg(F.collect_set("place").alias("places"),
              F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "given")))).alias("slots"))
     )
-    filled = F.size("slots")
-    consistent = (F.size(F.array_distinct("slots.asked")) == filled) & (
-        F.size(F.array_distinct("slots.given")) == filled)
+    consistent = F.size(F.array_distinct("slots.asked")) == F.size("slots")
     matched = (
         matches.filter(consistent).select("id", "version", "item", F.explode("places").alias("place"))
         .groupBy("id", "version", "item").agg(F.countDistinct("place").alias("matched"))
