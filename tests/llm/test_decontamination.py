@@ -52,6 +52,14 @@ def test_values_that_become_equal(spark):
     assert [r.leaked_items for r in found.collect()] == [[1]]
 
 
+def test_names_that_open_sentences(spark):
+    question = "Tom has 12 apples. Ann has 4 apples. Bob has 7 more than Ann. How many apples do they have?"
+    changed = question.replace("Tom", "Eva").replace("Ann", "Jim").replace("Bob", "Lea")
+    benchmark = spark.createDataFrame([(1, question)], "item_id int, text string")
+    found = find_questions(documents(spark, [changed, question]), benchmark)
+    assert sorted((r.doc_id, r.leaked_items) for r in found.collect()) == [(0, [1]), (1, [1])]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     assert [r.leaked_items for r in find_questions(documents(spark, [QUESTION]), benchmark).collect()] == [[]]

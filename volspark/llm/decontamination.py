@@ -4,6 +4,7 @@ Texts are brought into templates: a word with digits, a unit of measure and a ca
 word inside a sentence become typed placeholders, every other word counts in lower case
 without punctuation.  A second template keeps names as words, so that questions are also found
 in texts whose capitals tell nothing, such as headlines or texts all in upper or lower case.
+In a third, capitalised words that open a sentence are names too, unless they are common words.
 Windows of template words are hash-joined with the benchmark's.  A
 question is found where as many of its windows match as a run of ``min_run`` words has (or
 all of a shorter question's), and where its slots are filled consistently: throughout an
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -37,16 +38,28 @@ UNITS = (
     "gallons second seconds minute minutes hour hours day days week weeks month months year years "
     "percent dollar dollars cent cents euro euros degree degrees mph kmh watt watts volt volts"
 ).split()
+#: Words that often open a sentence and are no names.
+COMMON = (
+    "a an the this that these those there here it its he she they we you i his her their our my your "
+    "what which who whom whose when where why how if is are was were do does did can could will would "
+    "should may might must has have had and or but so yet nor as at by for from in into of off on onto "
+    "out over to under up with without after before during until since while because although though "
+    "however then than thus therefore next now later today yesterday tomorrow first second third last "
+    "finally also all any both each either every few many more most much neither no none not one two "
+    "three four five six seven eight nine ten some several such only other another assume calculate "
+    "choose compute consider count determine evaluate explain express find give given let list name "
+    "prove read round select show simplify solve sort suppose use using write once please let's"
+).split()
 PUNCTUATION = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~¿¡«»“”‘’„…–—"
 NUMBER, UNIT, NAME = (np.uint64(i) for i in (1, 2, 3))
 BITMAP_BITS = 24
 
 
 def templates(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
-    """Both templates, the words' own values, and the texts' offsets.
+    """The three templates, the words' own values, and the texts' offsets.
 
     A template is the hash of each template word, and whether the word fills a slot.  The first
-    has slots for names, the second has not.
+    has slots for names, the second has not, and the third also has them for names that open a sentence.
     """
     codes, vocabulary, offsets = split_words(texts)
     plain = pc.utf8_lower(pc.utf8_trim(vocabulary, PUNCTUATION))
@@ -63,12 +76,18 @@ def templates(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.
     opening[1:] = last[codes]
     opening[offsets] = True
     name = capital[codes] & ~opening[:-1] & ~slot
+    common = pc.is_in(plain, pa.array(COMMON)).to_numpy(zero_copy_only=False)
+    any_name = capital[codes] & ~(opening[:-1] & common[codes]) & ~slot
     plain_names = fixed[codes]
-    return [(np.where(name, NAME, plain_names), slot | name), (plain_names, slot)], value[codes], offsets
+    forms = [(np.where(name, NAME, plain_names), slot | name), (plain_names, slot),
+             (np.where(any_name, NAME, plain_names), slot | any_name)]
+    return forms, value[codes], offsets
 
 
+#: Kinds of windows: of the first two templates, and of the third alone.
+USUAL, OPENING_NAMES = 0, -1
 _WINDOWS = ArrayType(StructType([
-    StructField("at", IntegerType()), StructField("key", LongType()), StructField("slots", ArrayType(LongType()))]))
+    StructField("at", IntegerType()), StructField("kind", IntegerType()), StructField("key", LongType()), StructField("slots", ArrayType(LongType()))]))
 
 
 def _windows(size: int, bitmap: np.ndarray | None = None):
@@ -78,27 +97,30 @@ def _windows(size: int, bitmap: np.ndarray | None = None):
     def windows(texts: pa.Array) -> pa.Array:
         out = []
         for part in text_slices(texts):
-            (named, plain), values, offsets = templates(part)
+            forms, values, offsets = templates(part)
             found: list[list[dict]] = [[] for _ in range(len(part))]
             inner = inside(offsets, size)
-            named_keys, plain_keys = (window_hashes(words, size)[inner] for words, _ in (named, plain))
-            differ = named_keys != plain_keys
-            for starts, keys, slot in ((inner, named_keys, named[1]), (inner[differ], plain_keys[differ], plain[1])):
+            named, plain, opened = (window_hashes(words, size)[inner] for words, _ in forms)
+            differ, new = named != plain, (opened != named) & (opened != plain)
+            sought = [(USUAL, size, inner, named, forms[0][1]),
+                      (USUAL, size, inner[differ], plain[differ], forms[1][1]),
+                      (OPENING_NAMES, size, inner[new], opened[new], forms[2][1])]
+            for kind, length, starts, keys, slot in sought:
                 if bitmap is not None:
                     bits = keys >> np.uint64(64 - BITMAP_BITS)
                     hit = (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
                     starts, keys = starts[hit], keys[hit]
                 filled = np.concatenate([[0], np.cumsum(slot)])
-                telling = 2 * (filled[starts + size] - filled[starts]) <= size
+                telling = 2 * (filled[starts + length] - filled[starts]) <= length
                 starts, keys = starts[telling], keys[telling].view(np.int64)
                 owners = np.searchsorted(offsets, starts, side="right") - 1
                 for owner, start, key in zip(owners.tolist(), starts.tolist(), keys.tolist()):
-                    own = slice(start, start + size)
-                    found[owner].append({"at": start - int(offsets[owner]), "key": key,
+                    own = slice(start, start + length)
+                    found[owner].append({"at": start - int(offsets[owner]), "kind": kind, "key": key,
                                          "slots": values[own][slot[own]].view(np.int64)})
             out += found
         return pa.array(out, pa.list_(pa.struct(
-            [("at", pa.int32()), ("key", pa.int64()), ("slots", pa.list_(pa.int64()))])))
+            [("at", pa.int32()), ("kind", pa.int32()), ("key", pa.int64()), ("slots", pa.list_(pa.int64()))])))
 
     return windows
 
@@ -121,22 +143,31 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_r
     """``docs`` with ``leaked_items``: the ids of the benchmark's questions in each text, in order."""
     questions = benchmark.select(F.col(f"`{item_col}`").alias("item"),
                                  F.explode(_windows(window)(f"`{item_text_col}`")).alias("w"))
-    questions = saved(questions.select("item", F.col("w.at").alias("place"), F.col("w.key").alias("key"),
+    questions = saved(questions.select("item", F.col("w.at").alias("place"), F.col("w.kind").alias("asked_kind"), F.col("w.key").alias("key"),
                                        F.col("w.slots").alias("asked")), "question-windows")
     needed = questions.groupBy("item").agg(
         F.least(F.countDistinct("place"), F.lit(max(1, min_run - window + 1))).alias("needed"))
     rows = packed(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
+    pairs = F.arrays_zip("asked", "given")
+    usual = (F.col("kind") != OPENING_NAMES) & (F.col("asked_kind") != OPENING_NAMES)
     matches = (
         rows.select("id", "version", F.explode(_windows(window, _bitmap(questions))("text")).alias("w"))
-        .select("id", "version", "w.at", F.col("w.key").alias("key"), F.col("w.slots").alias("given"))
+        .select("id", "version", "w.at", "w.kind", F.col("w.key").alias("key"), F.col("w.slots").alias("given"))
         .join(questions, "key")
         .groupBy("id", "version", "item", (F.col("at") - F.col("place")).alias("distance"))
-        .agg(F.collect_set("place").alias("places"),
-             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "given")))).alias("slots"))
+        .agg(F.collect_set("place").alias("places"), F.collect_set(pairs).alias("slots"),
+             F.collect_set(F.when(usual, F.col("place"))).alias("usual_places"),
+             F.collect_set(F.when(usual, pairs)).alias("usual_slots"))
     )
-    consistent = F.size(F.array_distinct("slots.asked")) == F.size("slots")
+
+    def consistent(slots: str) -> Column:
+        filled = F.array_distinct(F.flatten(slots))
+        return F.size(F.array_distinct(filled.getField("asked"))) == F.size(filled)
+
+    # Names that open sentences may add windows to an occurrence, never take the others away.
+    places = F.when(consistent("slots"), F.col("places")).when(consistent("usual_slots"), F.col("usual_places"))
     matched = (
-        matches.filter(consistent).select("id", "version", "item", F.explode("places").alias("place"))
+        matches.select("id", "version", "item", F.explode(places).alias("place"))
         .groupBy("id", "version", "item").agg(F.countDistinct("place").alias("matched"))
     )
     leaked = (
