@@ -60,6 +60,15 @@ def test_names_that_open_sentences(spark):
     assert sorted((r.doc_id, r.leaked_items) for r in found.collect()) == [(0, [1]), (1, [1])]
 
 
+def test_short_questions_and_many_numbers(spark):
+    questions = ["Sort 5, 3, 9, 1, 7, 2 in ascending order", "What is the capital of France?", "Why not?"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id int, text string")
+    texts = [f"Task: {questions[0]}. Then rest.", f"He asked: {questions[1]} Nobody knew.", "So it is. Why not? Well.",
+             "Sort 5, 3, 9, 1, 7, 4 in ascending order", "I wonder why not? all of them came", "the capital of France"]
+    found = {r.doc_id: r.leaked_items for r in find_questions(documents(spark, texts), benchmark).collect()}
+    assert found == {0: [0], 1: [1], 2: [2], 3: [], 4: [], 5: []}
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     assert [r.leaked_items for r in find_questions(documents(spark, [QUESTION]), benchmark).collect()] == [[]]

@@ -15,12 +15,17 @@ time with other values.
 A bitmap of fixed size, set from all the benchmark's windows, goes to every task and drops
 nearly all other windows before the join; the benchmark itself may have any size.
 
-Defined results: questions of fewer than ``window`` words are too short to tell and are not
-searched for; nor are windows with more placeholders than words.  Null texts have no words.
+Windows with more placeholders than words, and whole questions of fewer than ``window`` words,
+are found by the words' own values, so at least where they are copied verbatim.
+
+Defined results: a question of fewer than ``SENTENCE`` words is found only where it is a sentence
+of its own, as its words are common in other sentences.  Null texts have no words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,7 +61,7 @@ BITMAP_BITS = 24
 
 
 def templates(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
-    """The three templates, the words' own values, and the texts' offsets.
+    """The three templates, the words' own values, which words open a sentence, and the texts' offsets.
 
     A template is the hash of each template word, and whether the word fills a slot.  The first
     has slots for names, the second has not, and the third also has them for names that open a sentence.
@@ -81,23 +86,27 @@ def templates(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.
     plain_names = fixed[codes]
     forms = [(np.where(name, NAME, plain_names), slot | name), (plain_names, slot),
              (np.where(any_name, NAME, plain_names), slot | any_name)]
-    return forms, value[codes], offsets
+    return forms, value[codes], opening, offsets
 
 
-#: Kinds of windows: of the first two templates, and of the third alone.
+SENTENCE = 4
+#: Kinds of windows: of the first two templates, and of the third alone. Windows of own values have their length.
 USUAL, OPENING_NAMES = 0, -1
 _WINDOWS = ArrayType(StructType([
     StructField("at", IntegerType()), StructField("kind", IntegerType()), StructField("key", LongType()), StructField("slots", ArrayType(LongType()))]))
 
 
-def _windows(size: int, bitmap: np.ndarray | None = None):
-    """Windows of each text: first word, template hash and slot values; only those set in ``bitmap``."""
+def _windows(size: int, bitmap: np.ndarray | None = None, short: Sequence[int] = ()):
+    """Windows of each text: first word, template hash and slot values; only those set in ``bitmap``.
+
+    With a bitmap, windows of the ``short`` lengths are added, without one the whole texts under ``size`` words.
+    """
 
     @F.arrow_udf(_WINDOWS)
     def windows(texts: pa.Array) -> pa.Array:
         out = []
         for part in text_slices(texts):
-            forms, values, offsets = templates(part)
+            forms, values, opening, offsets = templates(part)
             found: list[list[dict]] = [[] for _ in range(len(part))]
             inner = inside(offsets, size)
             named, plain, opened = (window_hashes(words, size)[inner] for words, _ in forms)
@@ -105,6 +114,14 @@ def _windows(size: int, bitmap: np.ndarray | None = None):
             sought = [(USUAL, size, inner, named, forms[0][1]),
                       (USUAL, size, inner[differ], plain[differ], forms[1][1]),
                       (OPENING_NAMES, size, inner[new], opened[new], forms[2][1])]
+            filled, own_values = np.concatenate([[0], np.cumsum(forms[1][1])]), np.zeros(len(values), bool)
+            heavy = 2 * (filled[inner + size] - filled[inner]) > size
+            sought.append((size, size, inner[heavy], window_hashes(values, size)[inner[heavy]], own_values))
+            for length in range(1, size) if bitmap is None else short:
+                starts = offsets[:-1][np.diff(offsets) == length] if bitmap is None else inside(offsets, length)
+                if length < SENTENCE:
+                    starts = starts[opening[starts] & opening[starts + length]]
+                sought.append((length, length, starts, window_hashes(values, length)[starts], own_values))
             for kind, length, starts, keys, slot in sought:
                 if bitmap is not None:
                     bits = keys >> np.uint64(64 - BITMAP_BITS)
@@ -145,18 +162,25 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_r
                                  F.explode(_windows(window)(f"`{item_text_col}`")).alias("w"))
     questions = saved(questions.select("item", F.col("w.at").alias("place"), F.col("w.kind").alias("asked_kind"), F.col("w.key").alias("key"),
                                        F.col("w.slots").alias("asked")), "question-windows")
-    needed = questions.groupBy("item").agg(
-        F.least(F.countDistinct("place"), F.lit(max(1, min_run - window + 1))).alias("needed"))
+    short = [n for (n,) in questions.filter(F.col("asked_kind").between(1, window - 1)).select("asked_kind").distinct().collect()]
+    place = F.struct("place", (F.col("asked_kind") > 0).alias("verbatim"))
+
+    def counts(name: str) -> list[Column]:
+        """Places in a question: those of template windows, and all."""
+        return [F.countDistinct(F.when(~F.col("place.verbatim"), F.col("place.place"))).alias(f"{name}_templates"),
+                F.countDistinct("place.place").alias(f"{name}_all")]
+
+    needed = questions.select("item", place.alias("place")).groupBy("item").agg(*counts("asked"))
     rows = packed(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
     pairs = F.arrays_zip("asked", "given")
     usual = (F.col("kind") != OPENING_NAMES) & (F.col("asked_kind") != OPENING_NAMES)
     matches = (
-        rows.select("id", "version", F.explode(_windows(window, _bitmap(questions))("text")).alias("w"))
+        rows.select("id", "version", F.explode(_windows(window, _bitmap(questions), short)("text")).alias("w"))
         .select("id", "version", "w.at", "w.kind", F.col("w.key").alias("key"), F.col("w.slots").alias("given"))
         .join(questions, "key")
         .groupBy("id", "version", "item", (F.col("at") - F.col("place")).alias("distance"))
-        .agg(F.collect_set("place").alias("places"), F.collect_set(pairs).alias("slots"),
-             F.collect_set(F.when(usual, F.col("place"))).alias("usual_places"),
+        .agg(F.collect_set(place).alias("places"), F.collect_set(pairs).alias("slots"),
+             F.collect_set(F.when(usual, place)).alias("usual_places"),
              F.collect_set(F.when(usual, pairs)).alias("usual_slots"))
     )
 
@@ -168,10 +192,13 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_r
     places = F.when(consistent("slots"), F.col("places")).when(consistent("usual_slots"), F.col("usual_places"))
     matched = (
         matches.select("id", "version", "item", F.explode(places).alias("place"))
-        .groupBy("id", "version", "item").agg(F.countDistinct("place").alias("matched"))
+        .groupBy("id", "version", "item").agg(*counts("matched"))
     )
+    run = F.lit(max(1, min_run - window + 1))
     leaked = (
-        matched.join(needed, "item").filter(F.col("matched") >= F.col("needed"))
+        matched.join(needed, "item").filter(
+            ((F.col("matched_templates") > 0) & (F.col("matched_templates") >= F.least("asked_templates", run)))
+            | (F.col("matched_all") >= F.least("asked_all", run)))
         .groupBy(F.col("id").alias("of_id"), F.col("version").alias("of_version"))
         .agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
