@@ -14,6 +14,7 @@ from volspark.llm.licenses import find_licenses
 from volspark.llm.line_dedup import drop_shared_lines
 from volspark.llm.personal_data import CERTAIN, find_personal_data
 from volspark.llm.piece_encoding import encode
+from volspark.llm.quality_rules import judge_quality, learn_quality
 from volspark.llm.simhash import near_duplicates
 from volspark.llm.substring_dedup import drop_repeated_passages
 
@@ -89,3 +90,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, CERTAIN), F.sha2(listed(F.filter("spans", lambda s: s.certain)), 256)
                         .alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, symbols and repetitions, whether a fixed rule drops it, and the verdict of the trees."""
+    docs = _documents(spark, folder, "text")
+    trees = learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return judge_quality(docs, trees).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                             "base_failed", "kept", "quality_chance")
