@@ -47,10 +47,10 @@ def test_unpublished_results_are_not_found(spark):
     assert publishing.published(spark, name, "1") is None
 
 
-def test_content_key_ignores_order_and_sees_changes(spark):
-    rows = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "n int, s string")
-    key = publishing.content_key(rows)
-    assert publishing.content_key(rows.orderBy(F.desc("n"))) == key
-    assert publishing.content_key(rows.distinct()) != key
-    assert publishing.content_key(rows.fillna("")) != key
-    assert publishing.content_key(rows.limit(0)) == "0:None"
+def test_content_key_sees_changed_files(spark):
+    path = run_folder(spark, "content")
+    spark.range(3).write.parquet(path)
+    key = publishing.content_key(spark, path)
+    assert publishing.content_key(spark, path) == key
+    spark.range(1).write.mode("append").parquet(path)
+    assert publishing.content_key(spark, path) != key

@@ -29,7 +29,7 @@ def build_feature_store(spark: SparkSession, folder: str) -> DataFrame:
     Logs the row count and date range of the written store (one aggregate over
     the Parquet footers and the date column).
     """
-    return _build(spark, folder, content_key(tables.raw_bars(spark, folder)))
+    return _build(spark, folder, content_key(spark, tables.table_path(folder, "price_bars")))
 
 
 def _build(spark: SparkSession, folder: str, content: str) -> DataFrame:
@@ -47,8 +47,8 @@ def _name(folder: str) -> str:
 
 
 def read_feature_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's written store in its own column order and types; built first if the raw bars are new or changed."""
-    content = content_key(tables.raw_bars(spark, folder))
+    """The folder's written store in its own column order and types; built first if the price files are new or changed."""
+    content = content_key(spark, tables.table_path(folder, "price_bars"))
     path = published(spark, _name(folder), content)
     return feature_store.read_feature_store(spark, path) if path else _build(spark, folder, content)
 

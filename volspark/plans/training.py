@@ -1,7 +1,7 @@
-"""Model jobs over the feature store: fits, searches, scoring, explanation and persistence.
+"""Model jobs over the feature store: fits, searches and training runs.
 
 Fit jobs always fit, save the model and publish it for the price table and settings that it was
-fitted with.  Scoring jobs take the published model if the table still has the same content,
+fitted with.  Jobs that use a model take the published one if the price files are still the same,
 and fit one otherwise.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +16,19 @@ from volspark import tables
 from volspark.models import estimators, explain, tuning
 from volspark.models.preprocess import FEATURES, fit_preprocessor
 from volspark.operators import evaluation, splits
-from volspark.plans.features import labeled_bars
 from volspark.plans.store import model_inputs, read_feature_store
 from volspark.publishing import content_key, publish, published
 from volspark.session import materialize, run_folder
 
 KEYS = ["crypto_name", "date"]
+# Raised whenever fits give other models, so that models published before are fitted anew.
+MODEL_FORMAT = 2
 
 
 def split_store(spark: SparkSession, folder: str, test_size: float = splits.DEFAULT_TEST_SIZE) -> DataFrame:
     """Store rows with ``split``: 'train' for the earliest, 'test' for the rest."""
-    early = splits.in_training(labeled_bars(spark, folder), test_size)
-    return read_feature_store(spark, folder).withColumn("split", F.when(early, "train").otherwise("test"))
+    store = read_feature_store(spark, folder)
+    return store.withColumn("split", F.when(splits.in_training(store, test_size), "train").otherwise("test"))
 
 
 def ordered_store(spark: SparkSession, folder: str, test_size: float = splits.DEFAULT_TEST_SIZE) -> DataFrame:
@@ -40,71 +40,42 @@ def numeric_inputs(df: DataFrame) -> list[str]:
     return [n for n, kind in model_inputs(df.schema) if kind == "numeric"]
 
 
-def input_names(df: DataFrame) -> list[str]:
-    return [n for n, _ in model_inputs(df.schema)]
-
-
-def save_model(model: PipelineModel, inputs: list[str], path: str) -> None:
-    """Save a fitted pipeline and the names of its inputs below the new folder ``path``."""
-    model.save(f"{path}/model")
-    spark = SparkSession.active()
-    spark.createDataFrame([(i, name) for i, name in enumerate(inputs)], "place int, feature string").coalesce(
-        1).write.json(f"{path}/inputs")
-
-
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:
-    """A saved pipeline, bound to the session ``spark``, and the names of its inputs in their order."""
-    rows = spark.read.schema("place int, feature string").json(f"{path}/inputs").orderBy("place").collect()
-    return PipelineModel.read().session(spark).load(f"{path}/model"), [r["feature"] for r in rows]
-
-
 def _model_name(folder: str, family: str) -> str:
     settings = json.dumps(estimators.REFERENCE_SETTINGS[family], sort_keys=True)
-    return f"{family}:{settings}:{tables.table_path(folder, 'price_bars')}"
+    return f"{family} {MODEL_FORMAT}:{settings}:{tables.table_path(folder, 'price_bars')}"
 
 
-def _publish_model(spark: SparkSession, folder: str, family: str, content: str, model: PipelineModel,
-                   inputs: list[str]) -> PipelineModel:
-    path = run_folder(spark, f"model-{family}")
-    save_model(model, inputs, path)
+def fit_published(spark: SparkSession, folder: str, family: str, train: DataFrame) -> estimators.Model:
+    """Fit a model of the family with its fixed settings, save it and put it into use for the folder's prices."""
+    content, path = content_key(spark, tables.table_path(folder, "price_bars")), run_folder(spark, f"model-{family}")
+    estimators.save(spark, estimators.fit(train, numeric_inputs(read_feature_store(spark, folder)), family), path)
     publish(spark, _model_name(folder, family), path, content)
-    return load_model(spark, path)[0]
-
+    return estimators.load(spark, path)
 
-def fit_published_regressor(spark: SparkSession, folder: str, family: str, split: DataFrame) -> PipelineModel:
-    """Fit a regressor with its fixed settings on the training rows of ``split``, save and publish it."""
-    content = content_key(tables.raw_bars(spark, folder))
-    train = split.filter(F.col("split") == "train")
-    model = estimators.fit_regressor(train, numeric_inputs(split), estimators.REFERENCE_SETTINGS[family])
-    return _publish_model(spark, folder, family, content, model, input_names(split))
 
-
-def regressor(spark: SparkSession, folder: str, family: str = estimators.HIST_GBT) -> PipelineModel:
+def regressor(spark: SparkSession, folder: str, family: str = estimators.HIST_GBT) -> estimators.Model:
     """The published regressor of the folder's price table, fitted first if the table is new or changed."""
-    path = published(spark, _model_name(folder, family), content_key(tables.raw_bars(spark, folder)))
+    path = published(spark, _model_name(folder, family), content_key(spark, tables.table_path(folder, "price_bars")))
     if path:
-        return load_model(spark, path)[0]
-    return fit_published_regressor(spark, folder, family, split_store(spark, folder))
+        return estimators.load(spark, path)
+    return fit_published(spark, folder, family, split_store(spark, folder).filter("split = 'train'"))
 
 
 def _regression_fit_report(spark: SparkSession, folder: str, family: str) -> DataFrame:
     split = split_store(spark, folder)
-    model = fit_published_regressor(spark, folder, family, split)
-    test = split.filter(F.col("split") == "test")
-    pred = estimators.predict(model, test, [estimators.TARGET])
-    scores = evaluation.regression_scores(pred, "prediction", estimators.TARGET).first()
-    counts = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                       F.count_if(F.col("split") == "test").alias("test_rows")).first()
-    return spark.createDataFrame(
-        [(counts["train_rows"], counts["test_rows"], scores["rmse"], scores["mae"], scores["r2"])],
-        "train_rows bigint, test_rows bigint, rmse double, mae double, r2 double")
+    train, test = (split.filter(F.col("split") == part) for part in ("train", "test"))
+    model = fit_published(spark, folder, family, train)
+    scores = evaluation.regression_scores(estimators.predict(model, test, [estimators.TARGET]), "prediction", estimators.TARGET)
+    return scores.select(F.lit(train.count()).alias("train_rows"), F.col("pairs").alias("test_rows"), "rmse", "mae", "r2")
 
 
 def hist_gbt_regressor_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, save and publish the histogram-boosted regressor; its errors on the test rows."""
     return _regression_fit_report(spark, folder, estimators.HIST_GBT)
 
 
 def subsampled_gbt_regressor_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``hist_gbt_regressor_fit``, with trees that see a sample of the rows each."""
     return _regression_fit_report(spark, folder, estimators.STOCHASTIC_GBT)
 
 
@@ -113,19 +84,19 @@ def labeled_split(spark: SparkSession, folder: str, q: float = splits.DEFAULT_QU
     return splits.quantile_label(ordered_store(spark, folder, test_size), q)
 
 
+def class_scores(model: estimators.Model, test: DataFrame) -> DataFrame:
+    """One row: the confusion counts of the model's classes, and the scores that follow from them."""
+    pred = estimators.predict(model, test, [estimators.CLASS_LABEL])
+    return evaluation.classification_scores(
+        evaluation.confusion_counts(pred, F.col(estimators.CLASS_LABEL), F.col("prediction")))
+
+
 def gbt_classifier_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and publish the high-volatility classifier; its scores on the test rows."""
-    family, content = estimators.CLASSIFIER, content_key(tables.raw_bars(spark, folder))
     labeled = labeled_split(spark, folder)
-    model = estimators.fit_classifier(labeled.filter(F.col("split") == "train"), numeric_inputs(labeled),
-                                      estimators.REFERENCE_SETTINGS[family])
-    model = _publish_model(spark, folder, family, content, model, input_names(labeled))
-    test = labeled.filter(F.col("split") == "test")
-    pred = estimators.predict(model, test, [estimators.CLASS_LABEL])
-    counts = evaluation.confusion_counts(pred, F.col(estimators.CLASS_LABEL), F.col("prediction").cast("int"))
-    s = evaluation.classification_scores(counts)
-    return s.select(F.col("n").alias("test_rows"), "accuracy", "balanced_accuracy", "precision", "recall", "f1",
-                    "tn", "fp", "fn", "tp")
+    model = fit_published(spark, folder, estimators.CLASSIFIER, labeled.filter("split = 'train'"))
+    return class_scores(model, labeled.filter("split = 'test'")).select(
+        F.col("n").alias("test_rows"), "accuracy", "balanced_accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp")
 
 
 def feature_preprocessor(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,50 +106,35 @@ def feature_preprocessor(spark: SparkSession, folder: str) -> DataFrame:
     return pre.transform(split).select(*KEYS, "split", FEATURES)
 
 
-def batch_score(spark: SparkSession, folder: str) -> DataFrame:
-    model = regressor(spark, folder)
-    return estimators.predict(model, read_feature_store(spark, folder), KEYS).withColumnRenamed(
-        "prediction", "predicted_volatility")
-
-
-def score_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Each asset's latest store row, scored; saved, so that repeated dashboard reads do not score again."""
-    store = read_feature_store(spark, folder)
-    latest = store.groupBy("crypto_name").agg(F.max("date").alias("date"))
-    scored = regressor(spark, folder).transform(store.join(latest, KEYS, "left_semi"))
-    return materialize(scored.select(*KEYS, "market_cap", F.col("prediction").alias("predicted_volatility")))
-
-
-def scores_after_reload(model: PipelineModel, inputs: list[str], test: DataFrame, path: str) -> DataFrame:
-    """Predictions of a model before it is saved to ``path``, and after it is loaded in a new session."""
-    save_model(model, inputs, path)
-    reloaded, _ = load_model(test.sparkSession.newSession(), path)
-    before = estimators.predict(model, test, KEYS).withColumnRenamed("prediction", "prediction_before")
-    after = estimators.predict(reloaded, test, KEYS).withColumnRenamed("prediction", "prediction_after")
-    return before.join(after, KEYS)
-
-
-def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The fitted regressor's test predictions before saving it and after loading it in a new session."""
-    split = split_store(spark, folder)
-    return scores_after_reload(regressor(spark, folder), input_names(split), split.filter(F.col("split") == "test"),
-                               run_folder(spark, "model"))
-
-
-def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each input matters to the regressor on the test rows; also written as CSV."""
-    split = split_store(spark, folder)
-    test = split.filter(F.col("split") == "test")
-    found = materialize(explain.permutation_importance(regressor(spark, folder), test, input_names(split)))
-    write_importances(found, run_folder(spark, "importances"))
-    return found
-
-
 def write_importances(importances: DataFrame, path: str) -> None:
     """feature,importance,std as one CSV with header in the new folder ``path``, highest importance first (one row per input)."""
     importances.orderBy(F.col("importance").desc()).coalesce(1).write.option("header", "true").csv(path)
 
 
+def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit a regressor on the newest training rows, compare it with one in use, and put the better one into use.
+
+    The model in use stands for an earlier run: it knows the first three fifths of the rows.  It is published first
+    and the new one only once it is complete and better, so there is a complete model in use at any time.
+    """
+    rows = ordered_store(spark, folder)
+    n, test, numeric = rows.count(), rows.filter("split = 'test'"), numeric_inputs(read_feature_store(spark, folder))
+    parts = {"champion": rows.filter(F.col("position") < 3 * n // 5), "challenger": rows.filter("split = 'train'")}
+    name, content = f"regressor in use:{tables.table_path(folder, 'price_bars')}", content_key(spark, tables.table_path(folder, "price_bars"))
+    report, best = [], None
+    for which, train in parts.items():
+        path, model = run_folder(spark, f"model-{which}"), estimators.fit(train, numeric, estimators.HIST_GBT)
+        estimators.save(spark, model, path)
+        scores = evaluation.regression_scores(estimators.predict(model, test, [estimators.TARGET]), "prediction", estimators.TARGET).first()
+        report.append((which, train.count(), scores["pairs"], scores["rmse"]))
+        if best is None or scores["rmse"] < best:
+            best = scores["rmse"]
+            publish(spark, name, path, content)
+    promoted = min(report, key=lambda r: r[3])[0]
+    return spark.createDataFrame([(*r, r[0] == promoted) for r in report],
+                                 "model string, train_rows bigint, test_rows bigint, rmse double, promoted boolean")
+
+
 def random_search_regressor(spark: SparkSession, folder: str, families: dict | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Tune both families by time-ordered random search; refit the winner, save it and the leaderboard."""

@@ -24,10 +24,11 @@ def _register(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/volspark/published/{hashlib.sha256(name.encode()).hexdigest()[:32]}"
 
 
-def content_key(rows: DataFrame) -> str:
-    """Key of a table's content: row count and the sum of all rows' hashes, whatever their order."""
-    hashed = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).cast("decimal(38,0)"))
-    return "{}:{}".format(*rows.agg(F.count(F.lit(1)), hashed).first())
+def content_key(spark: SparkSession, path: str) -> str:
+    """Key of a table's content: the names, sizes and times of its files, of which none is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    hashed = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return "{}:{}".format(*files.agg(F.count(F.lit(1)), hashed).first())
 
 
 def publish(spark: SparkSession, name: str, path: str, content: str) -> None:
