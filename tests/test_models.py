@@ -1,20 +1,19 @@
-"""Model properties on a small synthetic store built here: persistence, layout independence, importance."""
+"""Models on small synthetic stores built here: trees, persistence, layout independence, importance, search."""
 
 import datetime as dt
-import os
-import tempfile
 
 import numpy as np
-from pyspark.ml import PipelineModel
+import pytest
 from pyspark.sql import functions as F
 
-from volspark.models import estimators, explain
+from volspark.models import boosting, estimators, explain, tuning
 from volspark.models.preprocess import fit_preprocessor
 from volspark.operators import splits
-from volspark.plans import training
+from volspark.plans import scoring, training
 from volspark.session import run_folder
 
 NUMERIC = ["signal", "noise_a", "noise_b"]
+SETTINGS = {"learning_rate": 0.3, "max_depth": 3, "rounds": 15, "max_bins": 32, "min_samples_leaf": 5}
 
 
 def _store(spark, n=600, seed=7):
@@ -28,7 +27,47 @@ def _store(spark, n=600, seed=7):
                                        "noise_b double, future_volatility_7d double")
 
 
-PARAMS = {"learning_rate": 0.3, "max_depth": 3, "rounds": 15, "max_bins": 32}
+def _plain_tree(x, assets, slope, curve, s):
+    """Value of each row after one tree that tries every split of every node, the best node first."""
+    leaves, done = [(np.arange(len(x)), 0)], []
+
+    def best(rows):
+        def gain(side):
+            return slope[side].sum() ** 2 / (curve[side].sum() + s["l2_regularization"])
+
+        masks = [x[rows, j] < (a + b) / 2 for j in range(x.shape[1]) for v in [np.unique(x[:, j])] for a, b in zip(v, v[1:])]
+        masks += [assets[rows] == name for name in np.unique(assets)]
+        fits = [m for m in masks if min(m.sum(), (~m).sum()) >= s["min_samples_leaf"]]
+        return max(((gain(rows[m]) + gain(rows[~m]) - gain(rows), i) for i, m in enumerate(fits)), default=(0, 0)), fits
+
+    while leaves and len(leaves) + len(done) < s["max_leaf_nodes"]:
+        found = [(best(rows), rows, depth) for rows, depth in leaves]
+        ((top, i), fits), rows, depth = max(found, key=lambda f: f[0][0][0] if f[2] < s["max_depth"] else 0)
+        if top <= 1e-10 or depth >= s["max_depth"]:
+            break
+        leaves = [leaf for leaf in leaves if leaf[0] is not rows] + [(rows[fits[i]], depth + 1), (rows[~fits[i]], depth + 1)]
+    out = np.empty(len(x))
+    for rows, _ in leaves:
+        out[rows] = -s["learning_rate"] * slope[rows].sum() / (curve[rows].sum() + s["l2_regularization"])
+    return out
+
+
+@pytest.mark.parametrize("loss", [boosting.SQUARED, boosting.LOGISTIC])
+def test_trees_equal_a_search_of_all_splits(loss):
+    rng = np.random.default_rng(3)
+    x, assets = rng.integers(0, 9, (120, 3)).astype(float), rng.choice(["a", "b", "c"], 120)
+    y = x[:, 0] * (x[:, 1] > 4) + 3 * (assets == "b") + rng.normal(size=120)
+    y = (y > 2).astype(float) if loss == boosting.LOGISTIC else y
+    settings = {"learning_rate": 0.3, "rounds": 4, "max_depth": 3, "max_leaf_nodes": 6, "min_samples_leaf": 7, "l2_regularization": 0.5}
+    score = np.full(120, np.log(y.mean() / (1 - y.mean())) if loss == boosting.LOGISTIC else y.mean())
+    for _ in range(4):
+        chance = 1 / (1 + np.exp(-score))
+        slope, curve = (chance - y, chance * (1 - chance)) if loss == boosting.LOGISTIC else (score - y, np.ones(120))
+        score = score + _plain_tree(x, assets, slope, curve, settings)
+    trees = boosting.fit(x, assets, y, settings, loss)
+    assert boosting.predict(trees, x, assets) == pytest.approx(score, rel=1e-6)
+    unknown = np.full(120, "never seen")
+    assert np.isfinite(boosting.predict(trees, x, unknown)).all()
 
 
 def test_nulls_kept_and_unseen_asset_scored(spark):
@@ -40,40 +79,66 @@ def test_nulls_kept_and_unseen_asset_scored(spark):
     assert vec.numNonzeros() == 0
 
 
-def test_save_reload_and_layout_independence(spark):
-    train = _store(spark)
-    model = estimators.fit_regressor(train, NUMERIC, PARAMS)
-    path = os.path.join(tempfile.mkdtemp(prefix="volspark-model-"), "m")
-    model.write().overwrite().save(path)
-    model.write().overwrite().save(path)
-    again = PipelineModel.load(path)
-    a = estimators.predict(model, train, ["crypto_name", "date"]).toPandas().sort_values(["crypto_name", "date"])
-    b = estimators.predict(again, train.repartition(3).select(*reversed(train.columns)),
-                           ["crypto_name", "date"]).toPandas().sort_values(["crypto_name", "date"])
-    assert np.array_equal(a["prediction"].to_numpy(), b["prediction"].to_numpy())
-    assert (a["prediction"] > -1).all()
-
-
-def test_planted_signal_ranks_first(spark):
-    train = _store(spark)
-    test = _store(spark, n=300, seed=11)
-    model = estimators.fit_regressor(train, NUMERIC, PARAMS)
-    imp = explain.permutation_importance(model, test, [*NUMERIC, "crypto_name"], repeats=3).collect()
-    assert imp[0]["feature"] == "signal"
-    assert len(imp) == 4
+def test_saved_model_scores_alike_in_a_new_session_and_any_layout(spark):
+    train, path = _store(spark), run_folder(spark, "model-test")
+    model = estimators.fit(train, NUMERIC, estimators.HIST_GBT, SETTINGS)
+    scores = scoring.scores_after_reload(model, train.repartition(3).select(*reversed(train.columns)), path).toPandas()
+    assert len(scores) == train.count() and (scores.prediction_before > -1).all()
+    assert np.array_equal(scores.prediction_before, scores.prediction_after)
+    assert estimators.load(spark, path).inputs == [*NUMERIC, "crypto_name"]
+    ordered = estimators.predict(model, train, ["crypto_name", "date"]).toPandas().sort_values(["crypto_name", "date"])
+    assert np.array_equal(ordered.prediction, scores.sort_values(["crypto_name", "date"]).prediction_before)
+
+
+def test_members_average_and_learn(spark):
+    train, test = _store(spark), _store(spark, n=300, seed=11)
+    for rows in (600, 200):
+        model = estimators.fit(train, NUMERIC, estimators.HIST_GBT, SETTINGS, member_rows=rows)
+        found = estimators.predict(model, test, [estimators.TARGET]).toPandas()
+        assert np.corrcoef(found.prediction, found[estimators.TARGET])[0, 1] > 0.9
+
+
+def test_planted_signal_ranks_first_and_equals_full_rescoring(spark):
+    train, test = _store(spark), _store(spark, n=300, seed=11)
+    model = estimators.fit(train, NUMERIC, estimators.HIST_GBT, SETTINGS)
+    imp = explain.permutation_importance(model, test, repeats=3).collect()
+    assert imp[0]["feature"] == "signal" and len(imp) == 4
+    rows, donors = (test.orderBy(F.xxhash64("signal", F.lit(k))).toPandas() for k in (1, 2))
+    own, other = (model.matrices(lambda c, part=part: part[c].to_numpy()) for part in (rows, donors))
+    changed = explain.scores_with_donors(model, explain.trees_by_input(model), own, other)
+    for k, name in enumerate(model.inputs):
+        full = model.matrices(lambda c, name=name: (donors if c == name else rows)[c].to_numpy())
+        assert changed[:, k + 1] == pytest.approx(model.outcome(boosting.predict(model.trees, *full)))
     path = run_folder(spark, "importances-test")
     training.write_importances(spark.createDataFrame(imp), path)
     lines = [r.value for r in spark.read.text(path).collect()]
     assert lines[0] == "feature,importance,std" and lines[1].startswith("signal,") and len(lines) == 5
 
 
-def test_saved_model_keeps_its_inputs_and_loads_in_a_new_session(spark):
-    train, path = _store(spark), run_folder(spark, "model-test")
-    model = estimators.fit_regressor(train, NUMERIC, PARAMS)
-    scores = training.scores_after_reload(model, [*NUMERIC, "crypto_name"], train, path).toPandas()
-    assert len(scores) == train.count()
-    assert np.array_equal(scores["prediction_before"], scores["prediction_after"])
-    assert training.load_model(spark, path)[1] == [*NUMERIC, "crypto_name"]
+def test_a_stopped_search_goes_on_from_its_log(spark, monkeypatch):
+    store = splits.chronological_split(_store(spark), 0.2).filter("split = 'train'")
+    space = {"rounds": 5, "learning_rate": ("loguniform", 0.1, 0.5), "max_depth": ("choice", [2, None])}
+    families = {estimators.HIST_GBT: {"draws": 3, "space": space}, estimators.STOCHASTIC_GBT: {"draws": 2, "space": space}}
+    whole, resumed = run_folder(spark, "trials"), run_folder(spark, "trials")
+    expected = tuning.random_search(store, NUMERIC, families, whole)
+    tuning.read_log(spark, whole).filter("fold < 2").write.parquet(f"{resumed}/early")
+    assert tuning.random_search(store, NUMERIC, families, resumed) == expected
+    assert tuning.read_log(spark, resumed).filter("fold >= 2").count() == 15 and tuning.read_log(spark, resumed).count() == 25
+    rows, best = store.toPandas().sort_values("position"), expected[0]
+    folds = [tuning.score(best["family"], best["params"], rows, NUMERIC, f[1:]) for f in splits.fold_bounds(len(rows))]
+    assert best["score"] == pytest.approx(np.mean(folds))
+
+
+def test_training_runs_end_to_end(spark, odd):
+    space = {"draws": 2, "space": {"rounds": 5, "max_depth": ("int", 2, 4)}}
+    result = training.train_volatility_regressor(spark, odd, {estimators.HIST_GBT: space, estimators.STOCHASTIC_GBT: space}).first()
+    assert result.best_model in (estimators.HIST_GBT, estimators.STOCHASTIC_GBT) and len(result.leaderboard) == 2
+    assert result.cv_rmse == min(e.cv_rmse for e in result.leaderboard) == -result.cv_neg_rmse
+    found = training.train_high_vol_classifier(spark, odd, space=space).first()
+    assert sum(map(sum, found.confusion_matrix)) == found.support_n
+    for wrong in ({"q": 0.5}, {"q": 1.0}, {"test_size": 0.01}):
+        with pytest.raises(ValueError):
+            training.train_high_vol_classifier(spark, "no such folder", **wrong)
 
 
 def test_training_rows_are_the_earliest(spark):

@@ -7,6 +7,7 @@ and fit one otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from volspark.models.preprocess import FEATURES, fit_preprocessor
 from volspark.operators import evaluation, splits
 from volspark.plans.store import model_inputs, read_feature_store
 from volspark.publishing import content_key, publish, published
-from volspark.session import materialize, run_folder
+from volspark.session import checkpoint_root, materialize, run_folder
 
 KEYS = ["crypto_name", "date"]
 # Raised whenever fits give other models, so that models published before are fitted anew.
@@ -135,92 +136,80 @@ def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
                                  "model string, train_rows bigint, test_rows bigint, rmse double, promoted boolean")
 
 
-def random_search_regressor(spark: SparkSession, folder: str, families: dict | None = None,
-                            out_dir: str | None = None) -> DataFrame:
+def _trial_log(spark: SparkSession, folder: str, label: str = "") -> str:
+    """Folder of the trials that searches over the folder's present prices have finished."""
+    table = tables.table_path(folder, "price_bars")
+    key = hashlib.sha256(f"{MODEL_FORMAT}:{table}:{content_key(spark, table)}:{label}".encode()).hexdigest()[:32]
+    return f"{checkpoint_root(spark)}/volspark/trials/{key}"
+
+
+def _search(spark: SparkSession, folder: str, rows: DataFrame, families: dict, log: str, out_dir: str) -> tuple[list[dict], estimators.Model]:
+    """The best draw of each family, the best of all marked; its model, refitted on all training rows and saved."""
+    train, numeric = rows.filter("split = 'train'"), numeric_inputs(read_feature_store(spark, folder))
+    records = tuning.random_search(train, numeric, families, log)
+    sign = -1 if estimators.CLASSIFIER in families else 1
+    board = [min((r for r in records if r["family"] == family), key=lambda r: (sign * r["score"], r["draw"])) for family in families]
+    winner = min(board, key=lambda r: sign * r["score"])
+    model = estimators.fit(train, numeric, winner["family"], winner["params"])
+    estimators.save(spark, model, f"{out_dir}/model")
+    return [{**r, "is_best": r is winner} for r in board], model
+
+
+def _regressor_search(spark: SparkSession, folder: str, rows: DataFrame, families: dict | None,
+                      out_dir: str) -> tuple[DataFrame, estimators.Model]:
+    board, model = _search(spark, folder, rows, families or tuning.REGRESSOR_SPACES, _trial_log(spark, folder), out_dir)
+    found = spark.createDataFrame(
+        [(r["family"], r["score"], -r["score"], tuning.params_text(r["params"]), r["is_best"]) for r in board],
+        "model string, cv_rmse double, cv_neg_rmse double, best_params map<string,string>, is_best boolean")
+    found.coalesce(1).write.json(f"{out_dir}/leaderboard")
+    return found, model
+
+
+def random_search_regressor(spark: SparkSession, folder: str, families: dict | None = None) -> DataFrame:
     """Tune both families by time-ordered random search; refit the winner, save it and the leaderboard."""
-    families = families or tuning.REGRESSOR_SPACES
-    split = ordered_store(spark, folder)
-    train = materialize(split.filter(F.col("split") == "train"))
-    m = train.count()
-    numeric = numeric_inputs(split)
-    records = tuning.random_search(train, numeric, m, families, tuning.score_regression_draw)
-    board = []
-    for family in families:
-        rs = [r for r in records if r["family"] == family]
-        best = min(rs, key=lambda r: (r["score"], r["draw"]))
-        board.append({"model": family, "cv_rmse": best["score"], "cv_neg_rmse": -best["score"],
-                      "best_params": tuning.params_text(best["params"]), "_params": best["params"]})
-    winner = min(range(len(board)), key=lambda i: (board[i]["cv_rmse"], i))
-    out_dir = out_dir or run_folder(spark, "regressor-search")
-    final = estimators.fit_regressor(train, numeric, board[winner]["_params"])
-    save_model(final, input_names(split), out_dir)
-    rows = [(b["model"], b["cv_rmse"], b["cv_neg_rmse"], b["best_params"], i == winner) for i, b in enumerate(board)]
-    result = spark.createDataFrame(rows, "model string, cv_rmse double, cv_neg_rmse double, "
-                                         "best_params map<string,string>, is_best boolean")
-    result.coalesce(1).write.json(f"{out_dir}/leaderboard")
-    return result
+    return _regressor_search(spark, folder, materialize(ordered_store(spark, folder)), families, run_folder(spark, "regressor-search"))[0]
 
 
-def random_search_classifier(spark: SparkSession, folder: str, space: dict | None = None,
-                             out_dir: str | None = None) -> DataFrame:
-    space = space or tuning.CLASSIFIER_SPACE
-    labeled = labeled_split(spark, folder)
-    train = materialize(labeled.filter(F.col("split") == "train"))
-    m = train.count()
-    numeric = numeric_inputs(labeled)
-    records = tuning.random_search(train, numeric, m, {estimators.CLASSIFIER: space}, tuning.score_classifier_draw)
-    best = max(records, key=lambda r: (r["score"], -r["draw"]))
-    out_dir = out_dir or run_folder(spark, "classifier-search")
-    final = estimators.fit_classifier(train, numeric, best["params"])
-    save_model(final, input_names(labeled), out_dir)
-    return spark.createDataFrame([(tuning.params_text(best["params"]), best["score"], len(records))],
+def random_search_classifier(spark: SparkSession, folder: str, space: dict | None = None) -> DataFrame:
+    """Tune the high-volatility classifier by time-ordered random search; refit the best draw and save it."""
+    families = {estimators.CLASSIFIER: space or tuning.CLASSIFIER_SPACE}
+    rows, log = materialize(labeled_split(spark, folder)), _trial_log(spark, folder, str(splits.DEFAULT_QUANTILE))
+    (best,), _ = _search(spark, folder, rows, families, log, run_folder(spark, "classifier-search"))
+    return spark.createDataFrame([(tuning.params_text(best["params"]), best["score"], families[estimators.CLASSIFIER]["draws"])],
                                  "best_params map<string,string>, cv_balanced_accuracy double, draws bigint")
 
 
-def train_volatility_regressor(spark: SparkSession, folder: str, families: dict | None = None,
-                               out_dir: str | None = None) -> DataFrame:
-    """Split by time, tune both families, refit the winner, evaluate on hold-out; save model, metrics, importances."""
-    out_dir = out_dir or run_folder(spark, "regressor-training")
-    board = random_search_regressor(spark, folder, families, out_dir).collect()
-    model = load_model(spark, out_dir)[0]
-    split = split_store(spark, folder)
-    test = split.filter(F.col("split") == "test")
-    scores = evaluation.regression_scores(estimators.predict(model, test, [estimators.TARGET]), "prediction",
-                                          estimators.TARGET).first()
-    best = next(r for r in board if r["is_best"])
-    leaderboard = [(r["model"], r["cv_neg_rmse"], r["cv_rmse"], dict(r["best_params"])) for r in board]
-    result = spark.createDataFrame(
-        [(scores["rmse"], scores["mae"], scores["r2"], best["cv_rmse"], best["cv_neg_rmse"], best["model"],
-          dict(best["best_params"]), leaderboard)],
-        "rmse double, mae double, r2 double, cv_rmse double, cv_neg_rmse double, best_model string, "
-        "best_params map<string,string>, leaderboard array<struct<model:string,cv_neg_rmse:double,"
-        "cv_rmse:double,best_params:map<string,string>>>")
+def train_volatility_regressor(spark: SparkSession, folder: str, families: dict | None = None) -> DataFrame:
+    """Split by time, tune both families, refit the winner, evaluate on hold-out; publish model, metrics and importances.
+
+    All three lie in one folder that is published when it is complete, so a run that stops midway changes nothing.
+    """
+    rows, out_dir = materialize(ordered_store(spark, folder)), run_folder(spark, "regressor-training")
+    board, model = _regressor_search(spark, folder, rows, families, out_dir)
+    test = rows.filter("split = 'test'")
+    scores = evaluation.regression_scores(estimators.predict(model, test, [estimators.TARGET]), "prediction", estimators.TARGET)
+    entries = board.agg(F.collect_list(F.struct("model", "cv_neg_rmse", "cv_rmse", "best_params")).alias("leaderboard"))
+    best = board.filter("is_best").select("cv_rmse", "cv_neg_rmse", F.col("model").alias("best_model"), "best_params")
+    result = materialize(scores.select("rmse", "mae", "r2", F.lit(1).alias("one")).join(best.withColumn("one", F.lit(1)), "one").join(
+        entries.withColumn("one", F.lit(1)), "one").drop("one"))
     result.coalesce(1).write.json(f"{out_dir}/metrics")
-    write_importances(explain.permutation_importance(model, test, input_names(split)), f"{out_dir}/importances")
+    write_importances(materialize(explain.permutation_importance(model, test)), f"{out_dir}/importances")
+    source = tables.table_path(folder, "price_bars")
+    publish(spark, f"trained regressor:{source}", out_dir, content_key(spark, source))
     return result
 
 
 def train_high_vol_classifier(spark: SparkSession, folder: str, q: float = splits.DEFAULT_QUANTILE,
-                              test_size: float = splits.DEFAULT_TEST_SIZE, space: dict | None = None,
-                              out_dir: str | None = None) -> DataFrame:
-    """Label by global quantile, split by time, tune, refit, evaluate against the majority baseline."""
+                              test_size: float = splits.DEFAULT_TEST_SIZE, space: dict | None = None) -> DataFrame:
+    """Label by global quantile, split by time, tune, refit, evaluate against the majority baseline; publish model and metrics."""
     splits.validate_quantile(q)
     splits.validate_test_size(test_size)
-    out_dir = out_dir or run_folder(spark, "classifier-training")
-    labeled = materialize(labeled_split(spark, folder, q, test_size))
-    threshold = labeled.select("label_threshold").first()[0]
-    train = materialize(labeled.filter(F.col("split") == "train"))
-    test = labeled.filter(F.col("split") == "test")
-    numeric = numeric_inputs(labeled)
-    records = tuning.random_search(train, numeric, train.count(), {estimators.CLASSIFIER: space or tuning.CLASSIFIER_SPACE},
-                                   tuning.score_classifier_draw)
-    best = max(records, key=lambda r: (r["score"], -r["draw"]))
-    model = estimators.fit_classifier(train, numeric, best["params"])
-    save_model(model, input_names(labeled), out_dir)
-    pred = estimators.predict(model, test, [estimators.CLASS_LABEL])
-    s = evaluation.classification_scores(
-        evaluation.confusion_counts(pred, F.col(estimators.CLASS_LABEL), F.col("prediction").cast("int"))).first()
-    base = evaluation.majority_baseline(test, estimators.CLASS_LABEL).first()
+    rows, out_dir = materialize(labeled_split(spark, folder, q, test_size)), run_folder(spark, "classifier-training")
+    (best,), model = _search(spark, folder, rows, {estimators.CLASSIFIER: space or tuning.CLASSIFIER_SPACE},
+                             _trial_log(spark, folder, str(q) if test_size == splits.DEFAULT_TEST_SIZE else f"{q}:{test_size}"), out_dir)
+    test = rows.filter("split = 'test'")
+    s, base = class_scores(model, test).first(), evaluation.majority_baseline(test, estimators.CLASS_LABEL).first()
+    threshold = rows.select("label_threshold").first()[0]
     result = spark.createDataFrame(
         [(float(threshold), best["score"], tuning.params_text(best["params"]), s["accuracy"], s["balanced_accuracy"],
           s["precision"], s["recall"], s["f1"], [[s["tn"], s["fp"]], [s["fn"], s["tp"]]], base["n"],
@@ -228,5 +217,8 @@ def train_high_vol_classifier(spark: SparkSession, folder: str, q: float = split
         "label_threshold double, cv_balanced_accuracy double, best_params map<string,string>, accuracy double, "
         "balanced_accuracy double, precision double, recall double, f1 double, confusion_matrix array<array<bigint>>, "
         "support_n bigint, positive_rate double, baseline_accuracy_majority double")
-    result.coalesce(1).write.json(f"{out_dir}/metrics")
+    definition = F.lit(f"1 if {estimators.TARGET} is at or above the {q} quantile of all labels")
+    result.withColumn("label_definition", definition).coalesce(1).write.json(f"{out_dir}/metrics")
+    source = tables.table_path(folder, "price_bars")
+    publish(spark, f"trained classifier:{source}", out_dir, content_key(spark, source))
     return result
