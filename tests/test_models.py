@@ -141,6 +141,20 @@ def test_training_runs_end_to_end(spark, odd):
             training.train_high_vol_classifier(spark, "no such folder", **wrong)
 
 
+def test_ranges_hold_their_share_of_labels(spark, odd):
+    found = training.volatility_range_forecast(spark, odd, {**SETTINGS, "rounds": 60, "learning_rate": 0.1}).filter("split = 'train'").toPandas()
+    label = found[estimators.TARGET]
+    assert ((found.low <= found.middle) & (found.middle <= found.high)).all()
+    for q, name in zip(training.RANGE, ("low", "middle", "high")):
+        forecast, plain = found[name], label.quantile(q)
+        assert (label < forecast).mean() <= q + 0.05 and (label <= forecast).mean() >= q - 0.05
+
+        def loss(p):
+            return np.where(label > p, q * (label - p), (1 - q) * (p - label)).mean()
+
+        assert loss(forecast) < loss(plain)
+
+
 def test_training_rows_are_the_earliest(spark):
     store = _store(spark, n=23)
     split = splits.chronological_split(store, 0.3).filter("split = 'train'").select("date", "crypto_name")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from volspark.session import checkpoint_root, materialize, run_folder
 KEYS = ["crypto_name", "date"]
 # Raised whenever fits give other models, so that models published before are fitted anew.
 MODEL_FORMAT = 2
+RANGE = (0.1, 0.5, 0.9)
 
 
 def split_store(spark: SparkSession, folder: str, test_size: float = splits.DEFAULT_TEST_SIZE) -> DataFrame:
@@ -136,6 +138,27 @@ def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
                                  "model string, train_rows bigint, test_rows bigint, rmse double, promoted boolean")
 
 
+def volatility_range_forecast(spark: SparkSession, folder: str, settings: dict | None = None) -> DataFrame:
+    """For every store row the volatility that the coming week exceeds with 90, 50 and 10 percent probability.
+
+    The three models are fitted side by side and saved.  Where their forecasts cross, a row's are put in order.
+    """
+    split = materialize(split_store(spark, folder))
+    train, numeric, out_dir = split.filter("split = 'train'"), numeric_inputs(read_feature_store(spark, folder)), run_folder(spark, "range-forecast")
+
+    def fitted(quantile: float) -> estimators.Model:
+        own = {**(settings or estimators.REFERENCE_SETTINGS[estimators.QUANTILE]), "quantile": quantile}
+        model = estimators.fit(train, numeric, estimators.QUANTILE, own)
+        estimators.save(spark, model, f"{out_dir}/model-{quantile}")
+        return model
+
+    with ThreadPoolExecutor(len(RANGE)) as pool:
+        models = list(pool.map(fitted, RANGE))
+    ordered = F.array_sort(F.array(*(estimators.predicted(model) for model in models)))
+    return split.select(*KEYS, "split", estimators.TARGET, ordered.alias("all")).select(
+        *KEYS, "split", estimators.TARGET, *(F.col("all")[i].alias(name) for i, name in enumerate(("low", "middle", "high"))))
+
+
 def _trial_log(spark: SparkSession, folder: str, label: str = "") -> str:
     """Folder of the trials that searches over the folder's present prices have finished."""
     table = tables.table_path(folder, "price_bars")
