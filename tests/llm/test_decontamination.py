@@ -22,7 +22,7 @@ def test_questions_and_variants(spark):
     benchmark = spark.createDataFrame(
         [(1, QUESTION), (1, QUESTION), (2, OTHER), (3, "too short"), (4, None), (5, "")], "item_id int, text string")
     found = {r.doc_id: r.leaked_items for r in find_questions(docs, benchmark).collect()}
-    assert [found[i] for i in (0, 2, 3, 4, 5, 6, 7)] == [[1], [1], [], [], [1, 2], [2], []]
+    assert [found[i] for i in (0, 2, 3, 4, 5, 6, 7)] == [[1], [1], [1], [], [1, 2], [2], []]
     assert len(found) == len(texts) and not any(found[i] for i in range(8, len(texts)))
 
 
@@ -37,12 +37,22 @@ def test_questions_that_repeat(spark):
 
 
 def test_capitals_that_tell_nothing(spark):
-    """Upper, lower and title case; with other numbers, but not with one number for two."""
+    """Upper, lower and title case; with other numbers, also where one number is changed but once."""
     texts = [QUESTION.upper(), QUESTION.lower(), QUESTION.title(), QUESTION.upper().replace("12", "40"),
              QUESTION.upper().replace("12 BASKETS OF", "40 BASKETS OF"), CLEAN.upper()]
     benchmark = spark.createDataFrame([(1, QUESTION), (2, OTHER)], "item_id int, text string")
     found = {r.doc_id: r.leaked_items for r in find_questions(documents(spark, texts), benchmark).collect()}
-    assert found == {0: [1], 1: [1], 2: [1], 3: [1], 4: [], 5: []}
+    assert found == {0: [1], 1: [1], 2: [1], 3: [1], 4: [1], 5: []}
+
+
+def test_changed_values_count_only_where_consistent(spark):
+    """One value for two is no variant, but 13 words in a row that are the question's own are a copy."""
+    question = "In the shop a boy buys 3 pens and 3 cups for his sister and then walks home with them."
+    long = f"{question[:-1]} before the rain begins."
+    benchmark = spark.createDataFrame([(1, question), (2, long)], "item_id int, text string")
+    texts = [question.replace("3 cups", "4 cups"), question.replace("3", "4"), long.replace("3 cups", "4 cups")]
+    found = {r.doc_id: r.leaked_items for r in find_questions(documents(spark, texts), benchmark).collect()}
+    assert found == {0: [], 1: [1, 2], 2: [2]}
 
 
 def test_values_that_become_equal(spark):

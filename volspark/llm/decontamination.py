@@ -181,15 +181,18 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_r
         .groupBy("id", "version", "item", (F.col("at") - F.col("place")).alias("distance"))
         .agg(F.collect_set(place).alias("places"), F.collect_set(pairs).alias("slots"),
              F.collect_set(F.when(usual, place)).alias("usual_places"),
-             F.collect_set(F.when(usual, pairs)).alias("usual_slots"))
+             F.collect_set(F.when(usual, pairs)).alias("usual_slots"),
+             F.collect_set(F.when(F.col("asked") == F.col("given"), place)).alias("verbatim_places"))
     )
 
     def consistent(slots: str) -> Column:
         filled = F.array_distinct(F.flatten(slots))
         return F.size(F.array_distinct(filled.getField("asked"))) == F.size(filled)
 
-    # Names that open sentences may add windows to an occurrence, never take the others away.
-    places = F.when(consistent("slots"), F.col("places")).when(consistent("usual_slots"), F.col("usual_places"))
+    # Names that open sentences may add windows to an occurrence, never take the others away, and changed values
+    # never take away windows in which all values are the question's own.
+    changed = F.when(consistent("slots"), F.col("places")).when(consistent("usual_slots"), F.col("usual_places"))
+    places = F.coalesce(F.array_union(changed, "verbatim_places"), "verbatim_places")
     matched = (
         matches.select("id", "version", "item", F.explode(places).alias("place"))
         .groupBy("id", "version", "item").agg(*counts("matched"))

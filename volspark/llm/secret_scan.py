@@ -1,7 +1,8 @@
 """Secrets in documents: long mixed tokens that a random forest takes for keys, not for noise.
 
-Every run of 16 characters or more of a key's alphabet, digits among them, is a candidate; a
-word may have many, as in minified JSON.  Equals signs belong to a run only as padding at its end.  The forest is trained on labelled findings and removes false positives by the
+Every run of 16 characters or more of a key's alphabet is a candidate if it has a digit or, beyond its
+first letter, a capital, or if a word like "password" stands before it; a word may have many, as in
+minified JSON.  Equals signs belong to a run only as padding at its end.  The forest is trained on labelled findings and removes false positives by the
 candidate's length, the transitions between kinds of characters, how much of it dictionary
 words cover, the document's path and the neighbouring words.  Everything runs as built-in
 functions and Spark's own forest, in one pass over the texts without a shuffle.
@@ -31,6 +32,8 @@ DICTIONARY = (
     "first last next node table column version config default example sample http www com"
 ).split()
 KEY_WORDS = "key|token|secret|passw|auth|credential|bearer|private|access"
+#: What a run must have to be a candidate wherever it stands.
+_MIXED = "[0-9]|[^A-Z][A-Z]|[A-Z]{2}"
 FEATURES = ["length", "transitions", "digits", "upper", "distinct", "hexadecimal", "covered",
             "trial_path", "key_before", "assigned", "key_after"]
 
@@ -50,8 +53,11 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def at(i: Column) -> Column:
         return F.coalesce(F.get("words", i), F.lit(""))
 
-    long = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
-                    lambda i: (F.length(at(i)) >= 16) & at(i).rlike("[0-9]") & at(i).rlike(TOKEN))
+    def may_hold_key(i: Column) -> Column:
+        near = F.lower(F.concat_ws(" ", at(i - 2), at(i - 1), at(i)))
+        return (F.length(at(i)) >= 16) & (at(i).rlike(_MIXED) | near.rlike(KEY_WORDS)) & at(i).rlike(TOKEN)
+
+    long = F.filter(F.sequence(F.lit(0), F.size("words") - 1), may_hold_key)
     words = rows.filter(F.col("words").isNotNull()).select("doc_id", "path", F.explode(F.transform(long, lambda i: F.struct(
         i.alias("word"), at(i).alias("text"), F.concat_ws(" ", at(i - 2), at(i - 1), F.lit("")).alias("ahead"),
         at(i + 1).alias("behind")))).alias("w")).select("doc_id", "path", "w.*")
@@ -63,7 +69,8 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.concat(F.when(j == 0, F.col("ahead")).otherwise(F.get("runs", j - 1)), F.get("gaps", j)).alias("before"),
         F.coalesce(F.get("gaps", j + 1), F.col("behind")).alias("after")))
     return (runs.select("doc_id", "word", "path", F.explode(found).alias("found"))
-            .select("doc_id", "word", "found.*", "path").filter(F.col("value").rlike("[0-9]")))
+            .select("doc_id", "word", "found.*", "path")
+            .filter(F.col("value").rlike(_MIXED) | F.lower("before").rlike(KEY_WORDS)))
 
 
 def features(found: DataFrame) -> DataFrame:
