@@ -25,28 +25,39 @@ except ImportError:
 
 EMA_SPANS = (12, 26)
 RSI_PERIOD = 14
-RSI_EPS = 1e-9
+LEAST_LOSS = 1e-9  # keeps the index defined where prices only rise
+BLOCK = 64
 
 
-def _strength_index(close: pd.Series) -> pd.Series:
-    """RSI: the share of rises in the smoothed size of all price moves, in percent.
+def follow(values: np.ndarray, weight: float) -> np.ndarray:
+    """e[t] = (1 - weight) e[t-1] + weight values[t], from e[0] = values[0].
 
-    Each side's average starts at the first move and takes in 1/RSI_PERIOD of every later
-    one; it counts from the RSI_PERIOD-th move on.
+    Written out, e[t] is a sum of faded values.  One matrix of these weights serves every block of rows, and
+    only the last e of a block goes on to the next.
     """
-    moves = np.diff(close.to_numpy(), prepend=np.nan)
-    sides = pd.DataFrame({"up": np.maximum(moves, 0), "down": np.maximum(-moves, 0)}, index=close.index)
-    mean = sides.ewm(alpha=1 / RSI_PERIOD, adjust=False, min_periods=RSI_PERIOD).mean()
-    return 100 * mean["up"] / (mean["up"] + mean["down"] + RSI_EPS)
+    age = np.subtract.outer(np.arange(BLOCK), np.arange(BLOCK))
+    faded = np.where(age >= 0, weight * (1 - weight) ** np.maximum(age, 0), 0.0)
+    kept = (1 - weight) ** np.arange(1, BLOCK + 1)
+    followed, last = np.empty(len(values)), values[:1]
+    for start in range(0, len(values), BLOCK):
+        block = values[start:start + BLOCK]
+        n = len(block)
+        followed[start:start + n] = faded[:n, :n] @ block + kept[:n] * last
+        last = followed[start + n - 1]
+    return followed
 
 
 def _smooth_asset(pdf: pd.DataFrame) -> pd.DataFrame:
     """The averages of close for ``EMA_SPANS`` and the RSI of one asset, by day."""
     pdf = pdf.sort_values("_day", kind="mergesort")
-    close = pdf["close"].astype("float64")
+    close = pdf["close"].to_numpy("float64")
     for span in EMA_SPANS:
-        pdf[f"ema_{span}"] = close.ewm(span=span, adjust=False).mean()
-    pdf[f"rsi_{RSI_PERIOD}"] = _strength_index(close)
+        pdf[f"ema_{span}"] = follow(close, 2 / (span + 1))
+    change, index = np.diff(close), np.full(len(close), np.nan)
+    gain, loss = (follow(np.where(side > 0, side, 0 * side), 1 / RSI_PERIOD) for side in (change, -change))
+    index[1:] = 100 - 100 / (1 + gain / (loss + LEAST_LOSS))
+    index[:RSI_PERIOD] = np.nan  # until there are as many changes
+    pdf[f"rsi_{RSI_PERIOD}"] = index
     return pdf
 
 
