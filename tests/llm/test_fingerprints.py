@@ -3,6 +3,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS
 from volspark.llm.fingerprints import _PASSAGE, changed_passages, fingerprint, likeness
@@ -30,3 +31,12 @@ def test_matches_plain_sets(spark):
         assert {x % 2**64 for x in r.changes.added} == new - old
         assert (r.a == r.b) == (old == new)
     assert found.limit(0).count() == 0
+
+
+def test_stored_fingerprints_tell_small_changes_without_the_texts(spark):
+    words = [f"part {i} of the text." for i in range(500)]
+    rows = [(" ".join(words), " ".join(words[:-2] + ["another end."])), ("same", "same"), (None, "")]
+    texts = spark.createDataFrame(rows, "old string, new string")
+    stored = texts.select(fingerprint("old").alias("a"), fingerprint("new").alias("b"))
+    found = stored.select(likeness(F.lit(""), F.lit(""), ("a", "b")).alias("like")).collect()
+    assert sorted(r.like for r in found) == [498 / 501, 1, 1]

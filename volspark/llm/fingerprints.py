@@ -8,15 +8,17 @@ digests that differ.  Cells with one digest give it away; taking it out of its o
 frees more, until nothing is left.  If cells remain, the pair is done again with twice the cells.
 
 The fingerprint of a text is its sketch at the smallest size, as text; equal texts have equal
-ones.  Likeness is the share of common passages among all of either version.
+ones.  Comparisons subtract and peel the fingerprints, and read the texts only of pairs that differ too
+much for that.  Likeness is the share of common passages among all of either version.
 
-Defined results: null texts count as empty; two texts without passages have likeness 1.
+Defined results: null texts and null fingerprints count as those of an empty text; two texts without
+passages have likeness 1.
 """
 
 from __future__ import annotations
 
 import re
-from base64 import b64encode
+from base64 import b64decode, b64encode
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from volspark.llm.frames import text_slices
 CELLS = 12
 PLACES = 3
 _PASSAGE = re.compile(rb"(?:[^\s.,;:!?]+[^\S\n]*){1,8}")
-_CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("check", "<u4")])
+_CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("check", "<u8")])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -92,25 +94,44 @@ class Sketches:
         return *(np.concatenate(x) for x in zip(empty, *out)), rest
 
 
-def differing_digests(old: pa.Array, new: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _cells(fingerprints: pa.Array) -> np.ndarray:
+    """The cells of each fingerprint, in a row of its own."""
+    empty = bytes(CELLS * _CELL.itemsize)
+    stored = b"".join(b64decode(x) if x else empty for x in fingerprints.to_pylist())
+    return np.frombuffer(stored, _CELL).reshape(-1, CELLS)
+
+
+def subtracted(old: pa.Array, new: pa.Array) -> tuple[Sketches, np.ndarray]:
+    """Sketches of what differs between two fingerprints each, and the passages of both."""
+    before, after = _cells(old), _cells(new)
+    left = Sketches(np.full(len(before), CELLS))
+    left.count = (before["count"].astype(np.int64) - after["count"]).ravel()
+    left.sum = (before["digests"] - after["digests"]).ravel()
+    left.check = (before["check"] - after["check"]).ravel()
+    return left, (before["count"].sum(axis=1) + after["count"].sum(axis=1)) // PLACES
+
+
+def differing_digests(old: pa.Array, new: pa.Array, old_fingerprints: pa.Array,
+                      new_fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Digests that one version of a pair has alone, with pair and sign (1: old, -1: new), and all passages of both."""
-    sides = [(*passage_digests(texts), sign) for texts, sign in ((old, 1), (new, -1))]
-    passages = sum(np.bincount(pairs, minlength=len(old)) for _, pairs, _ in sides)
-    sizes, todo, found = np.full(len(old), CELLS), np.arange(len(old)), []
-    while len(todo):
-        rank = np.full(len(old), -1)
-        rank[todo] = np.arange(len(todo))
-        sketches = Sketches(sizes[todo])
-        for digests, pairs, sign in sides:
-            ranks = rank[pairs]
-            sketches.add(digests[ranks >= 0], ranks[ranks >= 0], sign)
+    sketches, passages = subtracted(old_fingerprints, new_fingerprints)
+    todo, size, sides, found = np.arange(len(old)), CELLS, None, []
+    while True:
         digests, ranks, signs, rest = sketches.peel()
         done = ~np.isin(ranks, rest)
         found.append((digests[done], todo[ranks[done]], signs[done]))
-        todo = todo[rest]
-        sizes[todo] *= 2
-    empty = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    return *(np.concatenate(x) for x in zip(empty, *found)), passages
+        if not len(rest):
+            return *(np.concatenate(x) for x in zip(*found)), passages
+        if sides is None:
+            sides = [(*passage_digests(texts.take(pa.array(rest))), sign) for texts, sign in ((old, 1), (new, -1))]
+        else:
+            rank = np.full(len(todo), -1)
+            rank[rest] = np.arange(len(rest))
+            sides = [(digests[rank[pairs] >= 0], rank[pairs][rank[pairs] >= 0], sign) for digests, pairs, sign in sides]
+        todo, size = todo[rest], 2 * size
+        sketches = Sketches(np.full(len(todo), size))
+        for digests, pairs, sign in sides:
+            sketches.add(digests, pairs, sign)
 
 
 @F.arrow_udf(StringType())
@@ -120,24 +141,23 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
         sketches = Sketches(np.full(len(part), CELLS))
         sketches.add(*passage_digests(part), 1)
         cells = np.zeros(len(part) * CELLS, _CELL)
-        cells["count"], cells["digests"] = sketches.count, sketches.sum
-        cells["check"] = sketches.check & np.uint64(0xFFFFFFFF)
+        cells["count"], cells["digests"], cells["check"] = sketches.count, sketches.sum, sketches.check
         out += [b64encode(x.tobytes()).decode() for x in cells.reshape(-1, CELLS)]
     return pa.array(out, pa.string())
 
 
-def _pairs(old: pa.Array, new: pa.Array):
-    """Slices of both columns with about the same bytes of ``old``."""
+def _pairs(old: pa.Array, new: pa.Array, *fingerprints: pa.Array):
+    """Slices of all columns with about the same bytes of ``old``."""
     new, start = pc.fill_null(new, ""), 0
     for part in text_slices(old):
-        yield part, new.slice(start, len(part))
+        yield part, *(x.slice(start, len(part)) for x in (new, *fingerprints))
         start += len(part)
 
 
 @F.arrow_udf(DoubleType())
-def _likeness(old: pa.Array, new: pa.Array) -> pa.Array:
+def _likeness(old: pa.Array, new: pa.Array, old_fingerprint: pa.Array, new_fingerprint: pa.Array) -> pa.Array:
     out = [np.zeros(0)]
-    for parts in _pairs(old, new):
+    for parts in _pairs(old, new, old_fingerprint, new_fingerprint):
         _, pairs, _, passages = differing_digests(*parts)
         alone = np.bincount(pairs, minlength=len(passages))
         out.append(np.where(passages > 0, (passages - alone) / np.maximum(passages + alone, 1), 1.0))
@@ -148,9 +168,9 @@ _CHANGES = StructType([StructField(name, ArrayType(LongType())) for name in ("re
 
 
 @F.arrow_udf(_CHANGES)
-def _changes(old: pa.Array, new: pa.Array) -> pa.Array:
+def _changes(old: pa.Array, new: pa.Array, old_fingerprint: pa.Array, new_fingerprint: pa.Array) -> pa.Array:
     out = []
-    for parts in _pairs(old, new):
+    for parts in _pairs(old, new, old_fingerprint, new_fingerprint):
         digests, pairs, signs, passages = differing_digests(*parts)
         digests = digests.view(np.int64)
         order = np.lexsort((digests, pairs))
@@ -166,11 +186,19 @@ def fingerprint(text: Column | str) -> Column:
     return _fingerprints(text)
 
 
-def likeness(old: Column | str, new: Column | str) -> Column:
-    """Share of the passages of either text that both have, from 0 to 1."""
-    return _likeness(old, new)
+def _compared(compare, old: Column | str, new: Column | str, fingerprints: tuple[Column | str, Column | str] | None) -> Column:
+    return compare(old, new, *(fingerprints or (fingerprint(old), fingerprint(new))))
+
+
+def likeness(old: Column | str, new: Column | str, fingerprints: tuple[Column | str, Column | str] | None = None) -> Column:
+    """Share of the passages of either text that both have, from 0 to 1.
+
+    ``fingerprints``: those of both texts, where they are stored already.
+    """
+    return _compared(_likeness, old, new, fingerprints)
 
 
-def changed_passages(old: Column | str, new: Column | str) -> Column:
+def changed_passages(old: Column | str, new: Column | str,
+                     fingerprints: tuple[Column | str, Column | str] | None = None) -> Column:
     """Digests of the passages that only ``old`` has (``removed``) and that only ``new`` has (``added``)."""
-    return _changes(old, new)
+    return _compared(_changes, old, new, fingerprints)
