@@ -43,3 +43,21 @@ def test_full_texts_and_statements_by_name(spark):
         "Released under the MITT License.": None}
     found = {r.doc_id: r.license for r in find_licenses(documents(spark, list(expected))).collect()}
     assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
+def test_known_texts_anywhere(spark):
+    """Wrapped, flattened or behind a notice: found at its first line, and not with a word changed."""
+    flat, gpl = " ".join(MIT.split()), (LICENSE_TEXTS / "GPL-2.0.txt").read_text()
+    expected = {
+        f"Copyright (c) 2020 Jane Roe {flat}": [(0, "MIT")],
+        f"Read me.\n\n{MIT}\n\nUsage\nfollows": [(2, "MIT")],
+        f"Intro and\nthen {flat} More text.": [(1, "MIT")],
+        f"MIT License\n\nCopyright (c) 2020 Jane Roe\n\n{MIT}": [],
+        f"Intro\n{gpl}\n\nIntro\n\n{MIT}\n{MIT} end": [(1, "GPL-2.0"), (len(gpl.split("\n")) + 4, "MIT")],
+        f"Intro {flat.replace('free of charge', 'for a fee')} More.": [],
+        f"Intro {flat[:-1]}s": [],
+    }
+    rows = find_licenses(documents(spark, list(expected))).collect()
+    found = {r.doc_id: [tuple(x) for x in r.notices] for r in rows}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+    assert {r.doc_id: r.license for r in rows}[3] == "MIT"
