@@ -48,6 +48,19 @@ def test_classifier_adds_likely_spans(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_more_kinds_and_impossible_numbers(spark):
+    """Ids and accounts with right check digits are added, and those that cannot exist are not."""
+    good = {"SSN 212-45-6781": "national_id", "national insurance QQ": None, "insurance AB 12 34 57 C": "national_id",
+            "DNI 87654321X": "national_id", "IBAN GB82 WEST 1234 5698 7654 32": "bank_account",
+            "iban FR1420041010050500013M02606": "bank_account", "tel 01 42 68 53 00": "phone_local"}
+    bad = ["SSN 000-45-6789", "SSN 666-45-6789", "SSN 912-45-6789", "SSN 212-00-6789", "insurance BG 12 34 57 C",
+           "DNI 87654321A", "IBAN GB83 WEST 1234 5698 7654 32", "tel 112.555 1234"]
+    rows = find_personal_data(documents(spark, [*good, *bad] + [f"mail to u{i}@mail.org" for i in range(50)])).collect()
+    added = {r.text: [s.kind for s in r.spans if not s.certain] for r in rows}
+    assert {text: added[text] for text in good} == {text: [kind] if kind else [] for text, kind in good.items()}
+    assert not any(added[text] for text in bad)
+
+
 def test_reliabilities_follow_the_better_labelers():
     rng = np.random.default_rng(0)
     truth = rng.random(5000) < 0.4

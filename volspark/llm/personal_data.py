@@ -1,17 +1,19 @@
 """Personal data in documents: certain patterns, and spans that a trained classifier adds.
 
 E-mail addresses, IP addresses, payment cards and phone numbers in full form are always
-reported.  Less certain forms (local phone numbers, spelled-out addresses, national ids) are
-candidates.  On every candidate and certain span three labelers vote for, against or not at
+reported.  Less certain forms (local phone numbers, spelled-out addresses, national ids, bank account
+numbers) are candidates, unless their digits rule them out: wrong check digits or letters, and ranges
+that are never given out.  On every candidate and certain span three labelers vote for, against or not at
 all: the strict pattern, a gazetteer of known and reserved values, and the words before it.
 Expectation-maximisation over the vote counts of the whole corpus estimates how reliable each
 labeler is, and so the chance that a span is personal data.  These chances train a logistic
-span classifier, which decides on the candidates.
+span classifier, which sees all votes and decides on the candidates.
 
 Only counts of votes and features leave the executors; they are a few hundred rows at most.
 
 Defined results: null and empty texts have no spans; candidates that overlap a certain span
-are left out.  Positions count code points, with exclusive ends.
+are left out.  Repeated rows and null ids are rows like any other.  Positions count code points, with
+exclusive ends.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ from pyspark.sql.types import (
 from volspark.llm.frames import packed, unpacked
 
 CERTAIN = ("email", "ip", "card", "phone")
-POSSIBLE = ("email_spelled", "national_id", "phone_local")
+POSSIBLE = ("bank_account", "email_spelled", "national_id", "phone_local")
 KINDS = CERTAIN + POSSIBLE
+N_INPUTS = len(KINDS) + 13  # with votes for and against of three labelers, six features and a constant
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -39,18 +42,26 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELLED = re.compile(
     r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]+)+")
-_NATIONAL = re.compile(r"(?<![\w.+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")
-_LOCAL_PHONE = re.compile(r"(?<![\w.+(-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])")
+# National ids of the United States, the United Kingdom and Spain.
+_NATIONAL = re.compile(r"(?<![\w.+-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2} ?[0-9]{2} ?[0-9]{2} ?[0-9]{2} ?[A-D]|[0-9]{8}-?[A-Z])(?![\w-])")
+# Local phone numbers of North America, and of France.
+_LOCAL_PHONE = re.compile(r"(?<![\w.+(-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:([ .])[0-9]{2})(?:\1[0-9]{2}){3})(?![\w-])")
+_ACCOUNT = re.compile(r"(?<![\w-])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w-])")
+SPANISH_CHECK_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 
 #: Words before a span that speak for its kind, and words that speak against any.
 CUES = {
     "email": "mail email contact write", "ip": "ip address host login client", "card": "card visa mastercard pay",
-    "phone": "phone call tel fax mobile cell", "national_id": "ssn social security taxpayer id",
+    "phone": "phone call tel fax mobile cell", "national_id": "ssn social security taxpayer id insurance dni nif",
+    "bank_account": "iban account bank konto compte cuenta",
 }
 AGAINST = "version release isbn issn order invoice item part model figure table page section".split()
 TOP_DOMAINS = "com org net edu gov io info eu de fr es it nl uk ch at us ca au jp cn in br".split()
 RESERVED_DOMAINS = "example.com example.org example.net localhost invalid test".split()
 
+#: Digits of ids and accounts that stand in forms and manuals as examples.
+KNOWN_SAMPLES = ("078051120", "219099999", "123456789", "12345678", "123456", "89370400440532013000")
+
 
 def luhn(digits: str) -> bool:
     """Whether the check digit of a card number is right."""
@@ -86,13 +97,30 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def right_account(number: str) -> bool:
+    """Whether the check digits of an international bank account number are right."""
+    number = number.replace(" ", "")
+    return 15 <= len(number) <= 34 and int("".join(str(int(x, 36)) for x in number[4:] + number[:4])) % 97 == 1
+
+
+def possible_national_id(number: str) -> bool:
+    """Whether a national id can have been given out: its ranges, or its check letter."""
+    if number[0].isalpha():
+        return not set(number[:2]) & set("DFIQUV") and number[1] != "O" and number[:2] not in ("BG", "GB", "KN", "NK", "NT", "TN", "ZZ")
+    if number[-1].isalpha():
+        return number[-1] == SPANISH_CHECK_LETTERS[int(number[:8]) % 23]
+    area, group, serial = number.split("-")
+    return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
+
+
 def possible_spans(text: str, certain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Spans of the possible kinds that overlap no certain span."""
     found = []
     if "[at]" in text or "(at)" in text:
         found += [("email_spelled", *x.span()) for x in _SPELLED.finditer(text)]
-    found += [("national_id", *x.span()) for x in _NATIONAL.finditer(text)]
-    found += [("phone_local", *x.span()) for x in _LOCAL_PHONE.finditer(text)]
+    found += [("bank_account", *x.span()) for x in _ACCOUNT.finditer(text) if right_account(x[0])]
+    found += [("national_id", *x.span()) for x in _NATIONAL.finditer(text) if possible_national_id(x[0])]
+    found += [("phone_local", *x.span()) for x in _LOCAL_PHONE.finditer(text) if x[1] or x[0].lstrip("(")[0] not in "01"]
     return [x for x in found if not any(x[1] < end and start < x[2] for _, start, end in certain)] if found else []
 
 
@@ -107,10 +135,11 @@ def _gazetteer(kind: str, span: str) -> int:
         return -1 if re.match(r"0*(10|127|0|255|192\.0*168)\.", span) else 1
     if kind == "card":
         return 1 if digits[0] in "3456" else -1
-    if kind == "national_id":
-        return -1 if digits[:3] in ("000", "666") or digits[0] == "9" or digits[3:5] == "00" else 1
-    area = digits[-10:-7]
-    return -1 if area[:1] in ("0", "1") or digits[-7:-4] == "555" and kind == "phone_local" else 1
+    if kind == "phone_local":
+        return -1 if digits[-7:-4] == "555" else 1
+    if kind == "phone":
+        return -1 if digits[-10:-7][:1] in ("0", "1") else 1
+    return -1 if digits in KNOWN_SAMPLES else 1
 
 
 def votes_and_features(text: str, kind: str, start: int, end: int) -> str:
@@ -118,7 +147,7 @@ def votes_and_features(text: str, kind: str, start: int, end: int) -> str:
     span, words = text[start:end], re.findall(r"[a-z]+", text[max(0, start - 40):start].lower())[-4:]
     cues = CUES.get(kind, CUES[kind.partition("_")[0]] if kind.partition("_")[0] in CUES else "").split()
     cue, against = bool(set(words) & set(cues)), bool(set(words) & set(AGAINST))
-    strict = kind in CERTAIN or len(set(re.findall(r"[ .-]", span.partition(")")[2] or span))) == 1
+    strict = kind in (*CERTAIN, "bank_account", "national_id") or len(set(re.findall(r"[ .-]", span.partition(")")[2] or span))) == 1
     votes = (1 if strict else -1, _gazetteer(kind, span), 1 if cue else -1 if against else 0)
     flags = (cue, against, text[max(0, start - 2):start].rstrip()[-1:] in (":", "="),
              text[max(0, start - 1):start] in ("", "\n"), len(set(re.sub(r"\D", "", span))) == 1, strict)
@@ -142,18 +171,19 @@ def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np
 
 
 def _inputs(keys: list[str]) -> np.ndarray:
-    """Inputs of the classifier: kind and features, and a constant."""
-    return np.array([[*(key[3:-6] == kind for kind in KINDS), *map(int, key[-6:]), 1] for key in keys], float)
+    """Inputs of the classifier: kind, votes for and against, features, and a constant."""
+    return np.array([[*(key[3:-6] == kind for kind in KINDS), *(vote == sign for vote in key[:3] for sign in "+-"),
+                      *map(int, key[-6:]), 1] for key in keys], float)
 
 
 def fit(counted: dict[str, int]) -> np.ndarray:
     """Weights of the span classifier, from how often each combination of votes and features occurs."""
     keys = sorted(counted)
     if not keys:
-        return np.zeros(len(KINDS) + 7)
+        return np.zeros(N_INPUTS)
     counts = np.array([counted[key] for key in keys], float)
     chance = reliabilities(np.array([["-0+".index(v) - 1 for v in key[:3]] for key in keys]), counts)
-    inputs, share, weights = _inputs(keys), counts / counts.sum(), np.zeros(len(KINDS) + 7)
+    inputs, share, weights = _inputs(keys), counts / counts.sum(), np.zeros(N_INPUTS)
     for _ in range(30):  # Newton steps with a small ridge
         guess = 1 / (1 + np.exp(-inputs @ weights))
         slope = inputs.T @ (share * (guess - chance)) + 1e-4 * weights
