@@ -1,6 +1,7 @@
 """Models on small synthetic stores built here: trees, persistence, layout independence, importance, search."""
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -161,3 +162,39 @@ def test_training_rows_are_the_earliest(spark):
     early = store.filter(splits.in_training(store, 0.3)).select("date", "crypto_name")
     assert early.count() == 16 and early.exceptAll(split).isEmpty()
     assert store.limit(0).filter(splits.in_training(store.limit(0))).isEmpty()
+
+
+def _walked(trees, numbers, assets):
+    """Sum of all trees for each row, from root to leaf one row and tree at a time."""
+    total = np.zeros(len(numbers))
+    for i, at in ((i, root) for i in range(len(numbers)) for root in trees.roots):
+        while trees.left[at] != at:
+            own = trees.asset[at]
+            left = numbers[i, trees.column[at]] < trees.threshold[at] if own < 0 else trees.names[own] == assets[i]
+            at = trees.left[at] if left else trees.right[at]
+        total[i] += trees.value[at]
+    return total
+
+
+@pytest.mark.parametrize("leaves, depth", [(31, 6), (400, None), (2, 1)])
+def test_rows_reach_their_leaves_in_trees_of_any_shape(leaves, depth):
+    rng = np.random.default_rng(5)
+    x, assets = rng.normal(size=(900, 3)).round(2), rng.choice(["a", "b", "c"], 900)
+    y = np.exp(2 * x[:, 0]) + x[:, 1] * (assets == "b") + rng.normal(size=900)
+    settings = {"learning_rate": 0.3, "rounds": 5, "max_depth": depth, "max_leaf_nodes": leaves, "min_samples_leaf": 1, "max_bins": 255}
+    trees = boosting.fit(x, assets, y, settings)
+    for rows in (1, 70, 900):
+        some, names = x[:rows] + 0.005, np.where(np.arange(rows) % 7, assets[:rows], "never seen")
+        assert boosting.predict(trees, some, names) == pytest.approx(_walked(trees, some, names))
+    assert len(boosting.predict(trees, x[:0], assets[:0])) == 0
+
+
+def test_many_rows_pass_many_trees_at_once():
+    """A row takes well under 100 ns a tree: models have thousands of trees, and stores millions of rows."""
+    rng = np.random.default_rng(6)
+    x, assets = rng.normal(size=(10_000, 20)), rng.choice(["a", "b"], 10_000)
+    trees = boosting.fit(x[:3000], assets[:3000], np.abs(x[:3000, 0]) + x[:3000, 1], {"learning_rate": 0.1, "rounds": 200, "max_depth": 6, "max_leaf_nodes": 31})
+    boosting.predict(trees, x[:10], assets[:10])
+    began = time.process_time()
+    boosting.predict(trees, x, assets)
+    assert time.process_time() - began < 100e-9 * 200 * 10_000
