@@ -2,7 +2,12 @@
 
 from datetime import date, datetime
 
-from volspark.operators.drift import input_drift
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from volspark.operators.drift import BINS, _bin_counts, _bin_ends, input_drift, numeric_distances, open_to_larger_gaps
 from volspark.operators.monitor import alert_breaches, alert_episodes, latest_forecast_per_asset
 from volspark.plans.quality import write_audit
 
@@ -45,6 +50,31 @@ def test_drift_between_parts(spark):
         assert {r.feature: tuple(r)[1:] for r in found} == want
 
 
+def test_drift_is_exact_with_more_values_than_bins(spark):
+    rng = np.random.default_rng(8)
+    part = np.where(np.arange(9000) % 4, "train", "test")
+    table = pd.DataFrame({"part": part, "near": rng.normal(size=9000), "moved": rng.normal(size=9000) + (part == "test"),
+                          "few": rng.integers(0, 5, 9000) + 0.0})
+    table.loc[rng.random(9000) < 0.1, "near"] = None
+    found = {r.feature: r.distance for r in numeric_distances(spark.createDataFrame(pa.Table.from_pandas(table)), ["near", "moved", "few"]).collect()}
+    for name in found:
+        values = table[name].dropna().sort_values().unique()
+        shares = [np.searchsorted(np.sort(own[name].dropna()), values, "right") / own[name].count() for _, own in table.groupby("part")]
+        assert found[name] == np.abs(shares[0] - shares[1]).max()
+    assert len(found) == 3
+
+
+def test_drift_shuffles_few_of_the_values(spark):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 5 < 4, "train").otherwise("test").alias("part"),
+                                      (F.rand(1) + F.when(F.col("id") % 5 < 4, 0).otherwise(0.3)).alias("x"))
+    found = numeric_distances(rows, ["x"])
+    assert found.first().distance > 0.25
+    # Rows that are counted one by one: those of the bins in which the gap can be the largest.
+    ends = _bin_ends(rows, ["x"])
+    gaps, open_bins = open_to_larger_gaps(_bin_counts(rows.select((F.col("part") == "test").cast("int"), "x"), ends))
+    assert gaps.shape == (1,) and open_bins.sum() < BINS / 4
+
+
 def test_episodes_end_at_lower_or_missing_predictions(spark):
     levels = [0.06, 0.05, None, 0.09, float("nan"), 0.07, 0.04, 0.2]
     rows = [(i, "Alpha", date(2020, 1, 1 + 3 * i), level, 1.0, "m", datetime(2020, 2, 1)) for i, level in enumerate(levels)]
