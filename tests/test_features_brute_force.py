@@ -2,11 +2,14 @@
 
 import os
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.compare import assert_frames_match
+from volspark.operators import smoothing
 from volspark.operators.indicators import FEATURE_COLUMNS, TARGET
 from volspark.plans import features
 
@@ -36,3 +39,17 @@ def test_asset_features(spark, folder, expected):
     _, feats = expected
     got = features.asset_features(spark, folder).toPandas()
     assert_frames_match(got, feats, ["crypto_name", "date"], [*FEATURE_COLUMNS, TARGET], rel=1e-7, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_assets_are_smoothed_whole_in_batches_of_any_size(batch_rows):
+    sizes = [1, 40, 3, 200, 90]
+    close = np.random.default_rng(4).uniform(1, 9, sum(sizes))
+    rows = pa.table({"close": close, "_day": np.concatenate([np.arange(1, n + 1) for n in sizes])})
+    batches = list(smoothing._smooth_assets(iter(rows.to_batches(max_chunksize=batch_rows))))
+    found = pa.Table.from_batches(batches).to_pandas()
+    assert np.array_equal(found.close, close) and len(batches) <= max(len(sizes), len(rows) // batch_rows + 1)
+    for end, n in zip(np.cumsum(sizes), sizes):
+        own = found[end - n:end]
+        assert own.ema_12.to_numpy() == pytest.approx(own.close.ewm(span=12, adjust=False).mean().to_numpy())
+        assert own.rsi_14.notna().sum() == max(0, n - 14)
