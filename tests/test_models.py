@@ -99,6 +99,27 @@ def test_members_average_and_learn(spark):
         assert np.corrcoef(found.prediction, found[estimators.TARGET])[0, 1] > 0.9
 
 
+def test_a_model_has_one_tree_a_round_however_many_rows(spark):
+    """The rounds go from part to part of the rows, and each part adds to what the others have found."""
+    train, test = _store(spark), _store(spark, n=300, seed=11)
+    errors = {}
+    for rows in (600, 150, 100):
+        model = estimators.fit(train, NUMERIC, estimators.HIST_GBT, SETTINGS, member_rows=rows)
+        assert len(model.trees.roots) == SETTINGS["rounds"] + 1
+        found = estimators.predict(model, test, [estimators.TARGET]).toPandas()
+        errors[rows] = np.sqrt(np.mean((found.prediction - found[estimators.TARGET]) ** 2))
+    assert max(errors.values()) < 0.6 * np.std(found[estimators.TARGET])
+
+
+def test_models_of_several_groups_are_fitted_side_by_side(spark):
+    train = _store(spark)
+    both = train.withColumn("g", F.explode(F.array(F.lit(3), F.lit(7)))).filter("g = 3 or crypto_name < 'A2'")
+    models = estimators.fit_each(both, "g", NUMERIC, estimators.HIST_GBT, SETTINGS, member_rows=250)
+    assert [len(models[g].trees.roots) for g in (3, 7)] == [16, 16]
+    alone = estimators.fit(train.filter("crypto_name < 'A2'"), NUMERIC, estimators.HIST_GBT, SETTINGS, member_rows=250)
+    assert np.array_equal(alone.trees.value, models[7].trees.value)
+
+
 def test_planted_signal_ranks_first_and_equals_full_rescoring(spark):
     train, test = _store(spark), _store(spark, n=300, seed=11)
     model = estimators.fit(train, NUMERIC, estimators.HIST_GBT, SETTINGS)
