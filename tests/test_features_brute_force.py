@@ -1,5 +1,6 @@
 """Clean panel and every indicator, against the row-by-row re-statement on the test tables."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_frames_match
-from volspark.operators import smoothing
+from volspark.operators import indicators, smoothing
 from volspark.operators.indicators import FEATURE_COLUMNS, TARGET
 from volspark.plans import features
 
@@ -53,3 +54,22 @@ def test_assets_are_smoothed_whole_in_batches_of_any_size(batch_rows):
         own = found[end - n:end]
         assert own.ema_12.to_numpy() == pytest.approx(own.close.ewm(span=12, adjust=False).mean().to_numpy())
         assert own.rsi_14.notna().sum() == max(0, n - 14)
+
+
+def test_the_pass_over_all_indicators_equals_the_window_expressions(spark):
+    """Assets of 1 to 60 rows, some without any volume or close."""
+    rng, rows = np.random.default_rng(4), []
+    for size in (1, 2, 7, 8, 9, 31, 60):
+        for kind in range(3):
+            for day in range(size):
+                close, volume = (float(v) for v in np.exp(rng.normal(size=2)))
+                rows.append((f"{kind}-{size}", dt.date(2021, 1, 1) + dt.timedelta(days=day), None, close, close + 1, close / 2,
+                             None if kind == 1 else close, None if kind == 2 else volume, 5.0))
+    panel = spark.createDataFrame(rows, "crypto_name string, date date, timestamp timestamp, open double, high double, low double, "
+                                        "close double, volume double, market_cap double")
+    order = ["crypto_name", "date"]
+    found = indicators.asset_features(panel).toPandas().sort_values(order, ignore_index=True)
+    plain = indicators.window_features(panel).toPandas().sort_values(order, ignore_index=True)
+    shared = [c for c in found.columns if c in plain.columns]
+    assert len(found.columns) - len(shared) == 4  # the recursive ones
+    pd.testing.assert_frame_equal(found[shared], plain[shared], rtol=1e-12)

@@ -18,7 +18,7 @@ def test_feature_build_shuffles_twice_and_never_to_one_partition(spark, sf01):
     plan = _plan(features.asset_features(spark, sf01))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "SinglePartition" not in plan
-    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert plan.count("MapInArrow") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
