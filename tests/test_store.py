@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_frames_match
 from volspark import publishing
 from volspark.operators.indicators import FEATURE_COLUMNS, TARGET
-from volspark.plans import features, store
+from volspark.plans import evaluation, features, store
 from volspark.session import run_folder
 
 KEYS = ["crypto_name", "date"]
@@ -38,6 +38,15 @@ def test_store_follows_the_prices(spark, odd):
     assert set(store.read_feature_store(spark, folder).inputFiles()) == set(again.inputFiles())
 
 
+def test_scaling_writes_no_store_and_equals_that_of_the_store(spark, odd):
+    folder = run_folder(spark, "scaling-test")
+    spark.read.parquet(f"{odd}/price_bars.parquet").write.parquet(f"{folder}/price_bars.parquet")
+    computed = evaluation.standard_scale(spark, folder).toPandas()
+    assert store.current_store(spark, folder) is None
+    store.build_feature_store(spark, folder)
+    assert_frames_match(evaluation.standard_scale(spark, folder).toPandas(), computed, ["feature"], ["mean", "std", "scale"], rel=1e-9)
+
+
 def test_unpublished_results_are_not_found(spark):
     name = run_folder(spark, "name")
     assert publishing.published(spark, name, "1") is None
