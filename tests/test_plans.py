@@ -22,7 +22,7 @@ def test_feature_build_shuffles_twice_and_never_to_one_partition(spark, sf01):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("query", [features.asset_features, features.liquidity_features])
+@pytest.mark.parametrize("query", [features.asset_features, features.true_range_atr, features.liquidity_features])
 def test_gap_fill_and_indicators_share_a_sort(spark, sf01, query):
     """Every sort holds all rows of a task: one serves the fill from later rows, one all that looks back."""
     assert _plan(query(spark, sf01)).count("Sort [") == 2
