@@ -1,5 +1,7 @@
 """Physical plan properties: shuffle count, no single-partition windows, pushdown, layout independence."""
 
+import re
+
 import pytest
 
 from tests.compare import assert_frames_match
@@ -28,6 +30,11 @@ def test_gap_fill_and_indicators_share_a_sort(spark, sf01, query):
     assert _plan(query(spark, sf01)).count("Sort [") == 2
 
 
+def test_each_number_is_parsed_once(spark, sf01):
+    plan = _plan(features.coerce_bar_values(spark, sf01))
+    assert [len(re.findall(rf"cast\({name}#\d+ as double", plan)) for name in cleaning.VALUE_COLUMNS] == [1] * 6
+
+
 def test_store_filters_reach_the_scan(spark, sf01):
     path = run_folder(spark, "plan-test-store")
     feature_store.write_feature_store(features.labeled_features(spark, sf01), path)
