@@ -137,6 +137,17 @@ def test_planted_signal_ranks_first_and_equals_full_rescoring(spark):
     assert lines[0] == "feature,importance,std" and lines[1].startswith("signal,") and len(lines) == 5
 
 
+def test_importance_scores_each_pair_once_and_sums_up_in_the_tasks(spark):
+    model = estimators.fit(_store(spark), NUMERIC, estimators.HIST_GBT, SETTINGS)
+    test = _store(spark, n=300, seed=11)
+    found = explain.permutation_importance(model, test, repeats=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "posexplode" not in plan
+    same = test.withColumn("future_volatility_7d", F.lit(0.5))  # without a spread there is no R^2
+    assert {r.importance for r in explain.permutation_importance(model, same, repeats=2).collect()} == {None}
+    assert explain.permutation_importance(model, test.limit(0), repeats=2).filter("importance is not null").count() == 0
+
+
 def test_a_stopped_search_goes_on_from_its_log(spark, monkeypatch):
     store = splits.chronological_split(_store(spark), 0.2).filter("split = 'train'")
     space = {"rounds": 5, "learning_rate": ("loguniform", 0.1, 0.5), "max_depth": ("choice", [2, None])}
