@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from volspark.models import boosting, estimators, explain, tuning
 from volspark.models.preprocess import fit_preprocessor
 from volspark.operators import splits
-from volspark.plans import scoring, training
+from volspark.plans import features, scoring, training
 from volspark.session import run_folder
 
 NUMERIC = ["signal", "noise_a", "noise_b"]
@@ -148,6 +148,17 @@ def test_importance_scores_each_pair_once_and_sums_up_in_the_tasks(spark):
     assert explain.permutation_importance(model, test.limit(0), repeats=2).filter("importance is not null").count() == 0
 
 
+def test_weekly_run_saves_only_the_newest_bars(spark, odd, monkeypatch):
+    saved = []
+    monkeypatch.setattr(scoring, "materialize", lambda rows: saved.append(rows.cache()) or saved[-1])
+    model = estimators.fit(features.labeled_features(spark, odd), ["close", "return_std_7"], estimators.HIST_GBT, SETTINGS)
+    monkeypatch.setattr(scoring, "regressor", lambda *_: model)
+    run = scoring.weekly_forecast_run(spark, odd).toPandas()
+    newest = features.clean_bars(spark, odd).groupBy("crypto_name").agg(F.max("date").alias("as_of_date")).toPandas()
+    assert set(zip(run.crypto_name, run.as_of_date)) == set(zip(newest.crypto_name, newest.as_of_date))
+    assert [rows.count() for rows in saved] == [len(run)] == [len(newest)]
+
+
 def test_a_stopped_search_goes_on_from_its_log(spark, monkeypatch):
     store = splits.chronological_split(_store(spark), 0.2).filter("split = 'train'")
     space = {"rounds": 5, "learning_rate": ("loguniform", 0.1, 0.5), "max_depth": ("choice", [2, None])}
